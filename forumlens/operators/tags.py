@@ -43,6 +43,11 @@ TAG_MONTH_POSTS_SQL = f"""
 SELECT tag, month, count(*) AS n_posts FROM ({_TAG_OCCURRENCES_SQL}) WHERE year = {{year}} GROUP BY tag, month
 """
 
+# The same counts under the names the text round trip gives them.
+RELOADED_TAG_MONTH_POSTS_SQL = f"""
+SELECT tag AS name, month AS suffix, n_posts AS n FROM ({TAG_MONTH_POSTS_SQL})
+"""
+
 
 def tag_year_month_posts(posts: DataFrame) -> DataFrame:
     """Tag occurrences on posts of any type per calendar year and month, whole span."""
