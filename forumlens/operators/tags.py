@@ -210,3 +210,18 @@ def tag_answer_rate(posts: DataFrame, year) -> DataFrame:
         n_a.alias("n_answers"),
         F.when(n_q > 0, n_a / n_q).alias("answers_per_question"),
     )
+
+
+TAG_ANSWER_RATE_SQL = f"""
+WITH q AS (SELECT tag, month, count(*) AS n_questions FROM ({_TAG_OCCURRENCES_SQL})
+           WHERE year = {{year}} AND post_type_id = 1 GROUP BY ALL),
+a AS (SELECT tag, {WRITTEN_MONTH} AS month, count(*) AS n_answers
+      FROM posts p JOIN (SELECT post_id AS question_id, unnest({TAG_LIST}) AS tag FROM posts
+                         WHERE post_type_id = 1 AND post_id IS NOT NULL AND length(tags) > 0) t
+        ON p.parent_id = t.question_id
+      WHERE p.post_type_id = 2 AND {VALID_CREATION_DATE} AND {WRITTEN_YEAR} = {{year}} GROUP BY ALL)
+SELECT coalesce(q.tag, a.tag) AS tag, coalesce(q.month, a.month) AS month,
+       coalesce(n_questions, 0) AS n_questions, coalesce(n_answers, 0) AS n_answers,
+       CASE WHEN coalesce(n_questions, 0) > 0 THEN coalesce(n_answers, 0) / n_questions END AS answers_per_question
+FROM q FULL OUTER JOIN a ON q.tag = a.tag AND q.month = a.month
+"""

@@ -89,6 +89,24 @@ WHERE rank <= {{k}} ORDER BY rank, question_id
 """
 
 
+def daily_upvotes(votes: DataFrame) -> DataFrame:
+    """Upvotes and distinct upvoted posts per UTC day: ``day_start, n_upvotes, n_posts``."""
+    from forumlens.functions import utc_day_start
+
+    return (
+        upvote_votes(votes)
+        .groupBy(utc_day_start("creation_date").alias("day_start"))
+        .agg(F.count(F.lit(1)).alias("n_upvotes"), F.count_distinct("post_id").alias("n_posts"))
+    )
+
+
+DAILY_UPVOTES_SQL = """
+SELECT date_trunc('day', creation_date AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS day_start,
+       count(*) AS n_upvotes, count(DISTINCT post_id) AS n_posts
+FROM votes WHERE vote_type_id = 2 AND post_id IS NOT NULL GROUP BY 1
+"""
+
+
 def vote_type_month_counts(votes: DataFrame, vote_types: DataFrame) -> DataFrame:
     """Votes per (UTC year, month, vote type), every vote counted, with the type's name."""
     day = utc_date("creation_date")

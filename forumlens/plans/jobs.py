@@ -158,3 +158,35 @@ def comments_containing_job(spark: SparkSession, tables_dir: str, pattern: str =
 
 def thanked_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.thanked_posts(read_comments(spark, tables_dir))
+
+
+# approximate and graph ------------------------------------------------------
+
+def approx_distinct_tags_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from forumlens.operators.approx import approx_distinct_tags_per_month
+
+    return approx_distinct_tags_per_month(read_posts(spark, tables_dir))
+
+
+def approx_voted_posts_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from forumlens.operators.approx import approx_voted_posts_per_month
+
+    return approx_voted_posts_per_month(read_votes(spark, tables_dir))
+
+
+def approx_top_upvoted_posts_job(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    from forumlens.operators.approx import approx_top_upvoted_posts
+
+    return approx_top_upvoted_posts(read_votes(spark, tables_dir), share)
+
+
+def approx_answer_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from forumlens.operators.approx import approx_answer_quantiles
+
+    return approx_answer_quantiles(read_posts(spark, tables_dir))
+
+
+def tag_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from forumlens.operators.graph import tag_clusters
+
+    return tag_clusters(read_posts(spark, tables_dir))
