@@ -190,3 +190,9 @@ def tag_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from forumlens.operators.graph import tag_clusters
 
     return tag_clusters(read_posts(spark, tables_dir))
+
+
+def tag_suggestion_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    from forumlens.operators.suggest import tag_suggestion
+
+    return tag_suggestion(read_posts(spark, tables_dir), k)
