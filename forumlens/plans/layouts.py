@@ -16,15 +16,18 @@ from forumlens.sources.text_results import read_results, write_results
 ENRICHED_COLUMNS = ("post_id", "post_type_id", "parent_id", "title", "created", "year", "month", "tag_list")
 
 
-def write_posts_enriched(posts: DataFrame, path: str) -> None:
+def write_posts_enriched(posts: DataFrame, path: str, files_per_month: int = 8) -> None:
     """Write the enriched posts table partitioned by year and month.
 
-    Posts with invalid dates land in the null partition. A rerun replaces the
-    whole table, not only the partitions it touches.
+    Posts with invalid dates land in the null partition. Each month is spread
+    over up to ``files_per_month`` files by a hash of the post id, so a busy
+    month (or the invalid-date partition) is not written by a single task. A
+    rerun replaces the whole table, not only the partitions it touches.
     """
+    spread = F.pmod(F.xxhash64("post_id"), F.lit(files_per_month))
     (
         posts_enriched(posts)
-        .repartition("year", "month")
+        .repartition("year", "month", spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year", "month")

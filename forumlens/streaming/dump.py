@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumlens.plans.storage import fresh_dir
@@ -12,9 +13,13 @@ from forumlens.streaming.runner import finish, read_table_stream, start
 
 
 def start_entity_ingest(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append posts, votes and comments records to ``output`` partitioned by kind."""
+    """Append posts, votes and comments records and quarantined lines to ``output``, by kind.
+
+    One parse per line feeds the three entity tables and the quarantine
+    (``kind=quarantine``), all committed together by the file sink.
+    """
     writer = (
-        D.dump_entities(lines)
+        D.split_dump(lines)
         .writeStream.format("parquet")
         .option("path", output)
         .partitionBy("kind")
@@ -30,7 +35,13 @@ def start_quarantine(lines: DataFrame, output: str, checkpoint: str, trigger: di
 
 
 def read_entities(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*[dst for dst, _ in D.ENTITY_COLUMNS], "src_file", "line_no")
+    written = spark.read.parquet(output).where(F.col("kind").isin(*D.ENTITY_KINDS))
+    return written.select(*[dst for dst, _ in D.ENTITY_COLUMNS], "src_file", "line_no")
+
+
+def read_ingest_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    written = spark.read.parquet(output).where(F.col("kind") == D.QUARANTINE)
+    return written.select("src_file", "line_no", "line", "reason")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
@@ -39,11 +50,9 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_dump_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the export as a stream into entity tables and a quarantine; return the entities."""
-    base = fresh_dir(spark, "stream-ingest")
-    lines_path = table_path(tables_dir, "dump_lines")
-    finish(start_entity_ingest(read_table_stream(spark, lines_path), f"{base}/entities", f"{base}/_ck_entities"))
-    finish(start_quarantine(read_table_stream(spark, lines_path), f"{base}/quarantine", f"{base}/_ck_quarantine"))
-    return read_entities(spark, f"{base}/entities")
+    out, ck = fresh_dir(spark, "stream-ingest"), fresh_dir(spark, "stream-ingest-ck")
+    finish(start_entity_ingest(read_table_stream(spark, table_path(tables_dir, "dump_lines")), out, ck))
+    return read_entities(spark, out)
 
 
 def stream_rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,4 +95,5 @@ def test_dump_ingest_and_quarantine(spark, sf001):
     ents = _run_in_two_sessions(spark, f"{sf001}/dump_lines.parquet", SD.start_entity_ingest)
     quarantine = _run_in_two_sessions(spark, f"{sf001}/dump_lines.parquet", SD.start_quarantine)
     assert bag(SD.read_entities(spark, ents)) == bag(D.dump_entities(lines))
-    assert bag(SD.read_quarantine(spark, quarantine)) == bag(DJ.D.dump_rejected_records(lines))
+    assert bag(SD.read_ingest_quarantine(spark, ents)) == bag(D.dump_rejected_records(lines))
+    assert bag(SD.read_quarantine(spark, quarantine)) == bag(D.dump_rejected_records(lines))
