@@ -210,3 +210,63 @@ FROM (SELECT DISTINCT post_id AS question_id FROM posts WHERE post_type_id = 1)
 LEFT JOIN (SELECT parent_id, count(DISTINCT post_id) AS n_answers FROM posts
            WHERE post_type_id = 2 AND parent_id IS NOT NULL GROUP BY 1) c ON q.question_id = c.parent_id
 """
+
+
+def first_answer_delay(posts: DataFrame) -> DataFrame:
+    """Per question: when it was asked, its first answer, and the delay in hours.
+
+    Questions and answers both need a valid creation date; only questions
+    with at least one such answer appear. The earliest answer is found by an
+    aggregate per parent id, which combines map-side, so a question with very
+    many answers costs one partial minimum per task.
+    """
+    from forumlens.functions import export_time
+
+    first = (
+        posts.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull())
+        .select(F.col("parent_id").alias("question_id"), export_time("creation_date").alias("answered"))
+        .where(F.col("answered").isNotNull())
+        .groupBy("question_id")
+        .agg(F.min("answered").alias("first_answer"))
+    )
+    asked = (
+        posts.where(F.col("post_type_id") == QUESTION)
+        .select(F.col("post_id").alias("question_id"), export_time("creation_date").alias("asked"))
+        .where(F.col("asked").isNotNull())
+        .dropDuplicates(["question_id"])
+    )
+    hours = (F.unix_micros("first_answer") - F.unix_micros("asked")) / F.lit(3_600_000_000)
+    return asked.join(first, "question_id").select("question_id", "asked", "first_answer", hours.alias("hours"))
+
+
+FIRST_ANSWER_DELAY_SQL = f"""
+WITH q AS (SELECT DISTINCT post_id AS question_id,
+                  strptime(creation_date, '%Y-%m-%dT%H:%M:%S.%g') AS asked
+           FROM posts WHERE post_type_id = 1 AND {VALID_CREATION_DATE}),
+a AS (SELECT parent_id AS question_id, min(strptime(creation_date, '%Y-%m-%dT%H:%M:%S.%g')) AS first_answer
+      FROM posts WHERE post_type_id = 2 AND parent_id IS NOT NULL AND {VALID_CREATION_DATE} GROUP BY 1)
+SELECT q.question_id, q.asked AT TIME ZONE 'UTC' AS asked, a.first_answer AT TIME ZONE 'UTC' AS first_answer,
+       (epoch_us(a.first_answer) - epoch_us(q.asked)) / 3600000000.0 AS hours
+FROM q JOIN a ON q.question_id = a.question_id
+"""
+
+
+def answer_delay_by_tag(posts: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per tag: answered questions, mean hours to the first answer, and its estimated median.
+
+    Negative delays (an answer dated before its question) are kept: they are
+    facts of the data, not errors to hide.
+    """
+    from forumlens.operators.posts import question_tag_sets
+
+    delays = first_answer_delay(posts).select("question_id", "hours")
+    return (
+        question_tag_sets(posts)
+        .join(delays, "question_id")
+        .groupBy("tag")
+        .agg(
+            F.count(F.lit(1)).alias("n_answered"),
+            F.avg("hours").alias("mean_hours"),
+            F.percentile_approx("hours", 0.5, accuracy).alias("median_hours_est"),
+        )
+    )

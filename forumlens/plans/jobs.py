@@ -196,3 +196,15 @@ def tag_suggestion_job(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
     from forumlens.operators.suggest import tag_suggestion
 
     return tag_suggestion(read_posts(spark, tables_dir), k)
+
+
+def daily_upvotes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.daily_upvotes(read_votes(spark, tables_dir))
+
+
+def first_answer_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TH.first_answer_delay(read_posts(spark, tables_dir))
+
+
+def answer_delay_by_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TH.answer_delay_by_tag(read_posts(spark, tables_dir))

@@ -132,3 +132,17 @@ def test_incremental_counts_are_idempotent(spark, votes, scratch):
     assert I.apply_votes_batch(spark, store, late, "b2")
     assert not I.apply_votes_batch(spark, store, late, "b2")
     assert bag(I.read_counts(spark, store)) == bag(V.upvotes_per_post(votes))
+
+
+def test_answer_delay_by_tag(posts):
+    delays = dict((q, h) for q, _, _, h in rows(TH.first_answer_delay(posts)))
+    by_tag = collections.defaultdict(list)
+    for q, tag in rows(question_tag_sets(posts)):
+        if q in delays:
+            by_tag[tag].append(delays[q])
+    got = rows(TH.answer_delay_by_tag(posts))
+    assert len(got) == len(by_tag)
+    for tag, n, mean, median in got:
+        values = by_tag[tag]
+        assert n == len(values) and abs(mean - sum(values) / n) < 1e-6
+        assert sum(v <= median for v in values) >= 0.49 * n and sum(v >= median for v in values) >= 0.49 * n
