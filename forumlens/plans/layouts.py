@@ -41,17 +41,22 @@ def read_posts_enriched(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_tag_series_table(counts: DataFrame, path: str, num_files: int) -> None:
-    """Write (tag, month, n) rows to at most ``num_files`` Parquet files.
+def tag_series(counts: DataFrame, partitions: int) -> DataFrame:
+    """Lay out (tag, month, ...) rows so each tag's series sits in one partition in month order.
 
-    Rows are hash-partitioned on the tag, so each tag's series sits in one
-    file, and sorted within each file by tag, then numeric month.
+    Rows are hash-partitioned on the tag into ``partitions`` partitions and
+    sorted within each by tag, then numeric month; written out, each
+    partition becomes one file. The input is already one row per (tag,
+    month), so no tag's partition can outgrow its twelve months a year.
     """
-    if not isinstance(num_files, int) or isinstance(num_files, bool) or num_files < 1:
-        raise ValueError(f"num_files must be a positive integer, got {num_files!r}")
-    counts.repartition(num_files, "tag").sortWithinPartitions("tag", "month").write.mode(
-        "errorifexists"
-    ).parquet(path)
+    if not isinstance(partitions, int) or isinstance(partitions, bool) or partitions < 1:
+        raise ValueError(f"partitions must be a positive integer, got {partitions!r}")
+    return counts.repartition(partitions, "tag").sortWithinPartitions("tag", "month")
+
+
+def write_tag_series_table(counts: DataFrame, path: str, num_files: int) -> None:
+    """Write (tag, month, n) rows to at most ``num_files`` Parquet files, one file per tag."""
+    tag_series(counts, num_files).write.mode("errorifexists").parquet(path)
 
 
 def posts_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
