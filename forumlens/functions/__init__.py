@@ -8,6 +8,8 @@ from forumlens.functions.dates import (
     is_valid_export_time,
     utc_date,
     utc_day_start,
+    written_month,
+    written_year,
 )
 from forumlens.functions.tags import TAG_REGEX, tag_array
 from forumlens.functions.text import contains_pattern, full_match, require_year
@@ -25,4 +27,6 @@ __all__ = [
     "tag_array",
     "utc_date",
     "utc_day_start",
+    "written_month",
+    "written_year",
 ]

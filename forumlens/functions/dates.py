@@ -54,6 +54,16 @@ def export_month(c: str | Column) -> Column:
     return F.when(export_time(text).isNotNull(), F.substring(text, 6, 2).cast("int"))
 
 
+def written_year(c: str | Column) -> Column:
+    """Year digits of an export timestamp already known to be valid (no re-validation)."""
+    return F.substring(_col(c), 1, 4).cast("int")
+
+
+def written_month(c: str | Column) -> Column:
+    """Month digits of an export timestamp already known to be valid (no re-validation)."""
+    return F.substring(_col(c), 6, 2).cast("int")
+
+
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")

@@ -16,6 +16,8 @@ from forumlens.functions import (
     is_valid_export_time,
     require_year,
     tag_array,
+    written_month,
+    written_year,
 )
 from forumlens.operators.duck import TAG_LIST, VALID_CREATION_DATE, WRITTEN_MONTH, WRITTEN_YEAR
 
@@ -41,8 +43,8 @@ def post_calendar(posts: DataFrame) -> DataFrame:
     return posts.where(is_valid_export_time("creation_date")).select(
         "post_id",
         "post_type_id",
-        export_year("creation_date").alias("year"),
-        export_month("creation_date").alias("month"),
+        written_year("creation_date").alias("year"),
+        written_month("creation_date").alias("month"),
     )
 
 
@@ -68,7 +70,7 @@ def posts_in_year(posts: DataFrame, year) -> DataFrame:
     """Posts created in one calendar year, with their month."""
     year = require_year(year)
     return posts.where(in_year(year)).select(
-        "post_id", "post_type_id", "parent_id", "tags", export_month("creation_date").alias("month")
+        "post_id", "post_type_id", "parent_id", "tags", written_month("creation_date").alias("month")
     )
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.functions import export_month, export_year, is_valid_export_time, require_year, tag_array
+from forumlens.functions import is_valid_export_time, require_year, tag_array, written_month, written_year
 from forumlens.operators.duck import TAG_LIST, VALID_CREATION_DATE, WRITTEN_MONTH, WRITTEN_YEAR
 from forumlens.operators.posts import QUESTION, in_year, question_tag_sets
-from forumlens.operators.ranking import top_k_with_ties
 
 
 def _tag_occurrences(posts: DataFrame, year=None) -> DataFrame:
@@ -16,8 +15,8 @@ def _tag_occurrences(posts: DataFrame, year=None) -> DataFrame:
     valid = in_year(year) if year is not None else is_valid_export_time("creation_date")
     return posts.where(valid & F.col("tags").isNotNull()).select(
         F.explode(tag_array("tags")).alias("tag"),
-        export_year("creation_date").alias("year"),
-        export_month("creation_date").alias("month"),
+        written_year("creation_date").alias("year"),
+        written_month("creation_date").alias("month"),
     )
 
 
@@ -195,7 +194,7 @@ def tag_answer_rate(posts: DataFrame, year) -> DataFrame:
     year = require_year(year)
     asked = (
         posts.where((F.col("post_type_id") == QUESTION) & in_year(year))
-        .select(F.explode(tag_array("tags")).alias("tag"), export_month("creation_date").alias("month"))
+        .select(F.explode(tag_array("tags")).alias("tag"), written_month("creation_date").alias("month"))
         .groupBy("tag", "month")
         .agg(F.count(F.lit(1)).alias("n_questions"))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions import export_month, export_year, is_valid_export_time, require_year, tag_array
+from forumlens.functions import is_valid_export_time, require_year, tag_array, written_month, written_year
 from forumlens.operators.duck import TAG_LIST, VALID_CREATION_DATE, WRITTEN_MONTH, WRITTEN_YEAR
 from forumlens.operators.posts import (
     ANSWER,
@@ -57,8 +57,8 @@ def _answer_tag_counts(posts: DataFrame, year=None) -> DataFrame:
         .where(valid)
         .groupBy(
             "question_id",
-            export_year("creation_date").alias("year"),
-            export_month("creation_date").alias("month"),
+            written_year("creation_date").alias("year"),
+            written_month("creation_date").alias("month"),
         )
         .agg(F.count(F.lit(1)).alias("n_answer_rows"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from forumlens.functions import export_month, export_year, is_valid_export_time, tag_array
+from forumlens.functions import export_month, export_year, is_valid_export_time, tag_array, written_month, written_year
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import table_path
 from forumlens.streaming.runner import (
@@ -32,8 +32,8 @@ def start_tag_month_posts(posts: DataFrame, output: str, checkpoint: str, trigge
         posts.where(is_valid_export_time("creation_date") & F.col("tags").isNotNull())
         .select(
             F.explode(tag_array("tags")).alias("tag"),
-            export_year("creation_date").alias("year"),
-            export_month("creation_date").alias("month"),
+            written_year("creation_date").alias("year"),
+            written_month("creation_date").alias("month"),
         )
         .groupBy("tag", "year", "month")
         .agg(F.count(F.lit(1)).alias("n_posts"))

@@ -11,7 +11,6 @@ from forumlens.operators import comments as C
 from forumlens.operators import tags as T
 from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
-from forumlens.plans import dump_jobs as DJ
 from forumlens.sources import dump as D
 from forumlens.streaming import comments as SC
 from forumlens.streaming import dump as SD
