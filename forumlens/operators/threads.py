@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions import is_valid_export_time, require_year, tag_array, written_month, written_year
 from forumlens.operators.duck import TAG_LIST, VALID_CREATION_DATE, WRITTEN_MONTH, WRITTEN_YEAR
+from forumlens.operators.joins import salted_join
 from forumlens.operators.posts import (
     ANSWER,
     QUESTION,
@@ -25,16 +26,16 @@ from forumlens.operators.posts import (
 ANSWER_STRUCT = "struct<answer_id:bigint,creation_date:string>"
 
 
-def answer_tags(posts: DataFrame) -> DataFrame:
+def answer_tags(posts: DataFrame, **skew) -> DataFrame:
     """Every answer row paired with every tag occurrence of each matching question row.
 
     ``question_id, answer_id, tag, creation_date`` (the answer's, unparsed).
-    Dates filter nothing; repeated rows multiply. A question that draws many
-    answers is a skewed join key; adaptive execution splits that partition.
+    Dates filter nothing; repeated rows multiply. A question that draws very
+    many answers has its answers spread over several tasks by a salted join
+    (``skew`` passes its settings through).
     """
-    return answers_by_question(posts).join(question_tag_rows(posts), "question_id").select(
-        "question_id", "answer_id", "tag", "creation_date"
-    )
+    joined = salted_join(answers_by_question(posts), question_tag_rows(posts), "question_id", ["answer_id"], **skew)
+    return joined.select("question_id", "answer_id", "tag", "creation_date")
 
 
 _QUESTION_TAG_ROWS_SQL = f"""
@@ -158,11 +159,12 @@ AND NOT EXISTS (SELECT 1 FROM posts a WHERE a.post_type_id = 2 AND a.parent_id =
 """
 
 
-def orphan_answers(posts: DataFrame) -> DataFrame:
+def orphan_answers(posts: DataFrame, **skew) -> DataFrame:
     """Distinct answers whose parent is not a question in the posts table.
 
     The missing parents are found on distinct parent ids first, so the anti
-    join sees each id once; answers then meet that short list by a semi join.
+    join sees each id once; answers then meet that list by a semi join that
+    spreads a very popular parent's answers over several tasks.
     """
     answers = (
         posts.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull())
@@ -171,7 +173,7 @@ def orphan_answers(posts: DataFrame) -> DataFrame:
     )
     question_ids = posts.where(F.col("post_type_id") == QUESTION).select(F.col("post_id").alias("parent_id")).distinct()
     missing = answers.select("parent_id").distinct().join(question_ids, "parent_id", "left_anti")
-    return answers.join(missing, "parent_id", "left_semi").select("answer_id", "parent_id")
+    return salted_join(answers, missing, "parent_id", ["answer_id"], "left_semi", **skew).select("answer_id", "parent_id")
 
 
 ORPHAN_ANSWERS_SQL = """
