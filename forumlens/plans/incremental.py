@@ -14,6 +14,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from forumlens.operators.votes import upvotes_per_post
 from forumlens.plans.storage import fresh_dir
@@ -23,10 +24,13 @@ COUNTS_SCHEMA = "post_id long, upvotes long"
 
 
 def _markers(spark: SparkSession, store: str) -> DataFrame | None:
+    """The commit markers, or None for a store that has none yet."""
     try:
         return spark.read.schema("version long, batch string").json(f"{store}/_batches")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
 
 
 def applied_batches(spark: SparkSession, store: str) -> dict[str, int]:
