@@ -54,8 +54,8 @@ FROM posts WHERE {VALID_CREATION_DATE}
 """
 
 
-def in_year(year: int):
-    """Predicate: creation_date is a valid export time within ``year``.
+def in_year(year: int, column: str = "creation_date"):
+    """Predicate: ``column`` is a valid export time within ``year``.
 
     The ``startswith`` prefix is a plain string predicate that the Parquet
     reader can push down; the validity check then runs on the survivors.
@@ -63,7 +63,7 @@ def in_year(year: int):
     year = require_year(year)
     if not 0 <= year <= 9999:
         return F.lit(False)
-    return F.col("creation_date").startswith(f"{year:04d}-") & is_valid_export_time("creation_date")
+    return F.col(column).startswith(f"{year:04d}-") & is_valid_export_time(column)
 
 
 def posts_in_year(posts: DataFrame, year) -> DataFrame:
