@@ -14,8 +14,10 @@ from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import table_path
 from forumlens.streaming.runner import (
     batch_writer,
+    compact,
     finish,
     latest_per_key,
+    read_changes,
     read_table_stream,
     start,
     summed_per_key,
@@ -43,7 +45,12 @@ def start_tag_month_posts(posts: DataFrame, output: str, checkpoint: str, trigge
 
 
 def read_tag_month_posts(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(output), ["tag", "year", "month"], ["n_posts"])
+    return latest_per_key(read_changes(spark, output), ["tag", "year", "month"], ["n_posts"])
+
+
+def compact_tag_month_posts(spark: SparkSession, output: str):
+    """Fold the batches written so far into one snapshot of current counts."""
+    return compact(spark, output, lambda changes: latest_per_key(changes, ["tag", "year", "month"], ["n_posts"]))
 
 
 MATCH_OUTPUT = "tag string, year int, month int, n_answers long"
@@ -139,11 +146,16 @@ def start_tag_month_answers(posts: DataFrame, output: str, checkpoint: str, trig
 
 
 def read_tag_month_answers(spark: SparkSession, output: str) -> DataFrame:
-    return summed_per_key(spark.read.parquet(output), ["tag", "year", "month"], "n_answers").where(
+    return summed_per_key(read_changes(spark, output), ["tag", "year", "month"], "n_answers").where(
         F.col("n_answers") > 0
     )
 
 
+def compact_tag_month_answers(spark: SparkSession, output: str):
+    """Fold the increments written so far into one snapshot of totals."""
+    return compact(spark, output, lambda changes: summed_per_key(changes, ["tag", "year", "month"], "n_answers"))
+
+
 def stream_tag_month_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = fresh_dir(spark, "stream-tag-month"), fresh_dir(spark, "stream-tag-month-ck")
     finish(start_tag_month_posts(read_table_stream(spark, table_path(tables_dir, "posts")), out, ck))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -58,6 +59,57 @@ def batch_writer(path: str):
     return write
 
 
+_SNAPSHOTS = "_snapshots"
+_MARKERS = "_snapshot_markers"
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
+    """The last batch folded into a snapshot, or None when the output has none."""
+    try:
+        markers = spark.read.schema("upto long").json(f"{output.rstrip('/')}/{_MARKERS}")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
+    return markers.agg(F.max("upto")).first()[0]
+
+
+def read_changes(spark: SparkSession, output: str) -> DataFrame:
+    """Per-batch result rows with their ``batch_id``: the latest snapshot plus later batches.
+
+    Folders whose names start with an underscore are invisible to the Parquet
+    reader, so snapshots never mix with the batch folders; the ``batch_id``
+    filter prunes the folders a snapshot already covers.
+    """
+    base = output.rstrip("/")
+    upto = _latest_snapshot(spark, base)
+    changes = spark.read.parquet(base)
+    if upto is None:
+        return changes
+    snapshot = spark.read.parquet(f"{base}/{_SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
+    return snapshot.unionByName(changes.where(F.col("batch_id") > upto))
+
+
+def compact(spark: SparkSession, output: str, reduce) -> int | None:
+    """Fold all batches so far into a snapshot so readers stop rescanning them.
+
+    ``reduce`` turns per-batch rows into current rows (``latest_per_key`` or
+    ``summed_per_key`` with the stream's keys). The marker is written after
+    the snapshot, so a compaction cut short leaves readers on the previous
+    state. Returns the last batch covered.
+    """
+    base = output.rstrip("/")
+    changes = read_changes(spark, base)
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    reduce(changes).write.mode("overwrite").parquet(f"{base}/{_SNAPSHOTS}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("overwrite").json(
+        f"{base}/{_MARKERS}/upto={upto}"
+    )
+    return upto
+
+
 def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The value each key had in its most recent batch (state totals written in update mode)."""
     return changes.groupBy(*keys).agg(

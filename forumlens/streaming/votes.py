@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumlens.operators.votes import upvote_votes
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import table_path
-from forumlens.streaming.runner import batch_writer, finish, latest_per_key, read_table_stream, start
+from forumlens.streaming.runner import batch_writer, compact, finish, latest_per_key, read_changes, read_table_stream, start
 
 
 def start_upvote_counts(votes: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -25,7 +25,7 @@ def start_upvote_counts(votes: DataFrame, output: str, checkpoint: str, trigger:
 
 def read_upvote_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current ``post_id, upvotes``."""
-    return latest_per_key(spark.read.parquet(output), ["post_id"], ["upvotes"])
+    return latest_per_key(read_changes(spark, output), ["post_id"], ["upvotes"])
 
 
 # Votes arrive up to this long after votes cast later; windows stay open that long.
@@ -53,9 +53,18 @@ def start_daily_upvotes(
     return start(writer, checkpoint, trigger)
 
 
+def compact_upvote_counts(spark: SparkSession, output: str):
+    """Fold the batches written so far into one snapshot of current counts."""
+    return compact(spark, output, lambda changes: latest_per_key(changes, ["post_id"], ["upvotes"]))
+
+
+def compact_daily_upvotes(spark: SparkSession, output: str):
+    return compact(spark, output, lambda changes: latest_per_key(changes, ["day_start", "post_id"], ["n"]))
+
+
 def read_daily_upvotes(spark: SparkSession, output: str) -> DataFrame:
     """``day_start, n_upvotes, n_posts`` from the per-(day, post) totals."""
-    per_post = latest_per_key(spark.read.parquet(output), ["day_start", "post_id"], ["n"])
+    per_post = latest_per_key(read_changes(spark, output), ["day_start", "post_id"], ["n"])
     return per_post.groupBy("day_start").agg(
         F.sum("n").cast("long").alias("n_upvotes"), F.count(F.lit(1)).alias("n_posts")
     )

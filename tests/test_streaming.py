@@ -38,12 +38,17 @@ def _feed(files, source):
         os.utime(target, (stamp, stamp))
 
 
-def _run_in_two_sessions(spark, table_path, start, n_parts=6):
-    """Feed half the files, run to completion, stop; feed the rest and restart from the checkpoint."""
+def _run_in_two_sessions(spark, table_path, start, n_parts=6, compact=None):
+    """Feed half the files, run to completion, stop; feed the rest and restart from the checkpoint.
+
+    ``compact``, if given, folds the first half's batches into a snapshot in between.
+    """
     _, files = _split(table_path, n_parts)
     source, out, ck = scratch_dir(), scratch_dir(), scratch_dir()
     _feed(files[: n_parts // 2], source)
     finish(start(read_table_stream(spark, source, max_files_per_trigger=1), out, ck))
+    if compact is not None:
+        compact(spark, out)
     _feed(files[n_parts // 2 :], source)
     finish(start(read_table_stream(spark, source, max_files_per_trigger=1), out, ck))
     return out
@@ -59,18 +64,19 @@ def posts(spark, sf001):
     return spark.read.parquet(f"{sf001}/posts.parquet")
 
 
-def test_upvote_counts_survive_restart(spark, sf001, votes):
-    out = _run_in_two_sessions(spark, f"{sf001}/votes.parquet", SV.start_upvote_counts)
+@pytest.mark.parametrize("compact", [None, SV.compact_upvote_counts])
+def test_upvote_counts_survive_restart(spark, sf001, votes, compact):
+    out = _run_in_two_sessions(spark, f"{sf001}/votes.parquet", SV.start_upvote_counts, compact=compact)
     assert bag(SV.read_upvote_counts(spark, out)) == bag(V.upvotes_per_post(votes))
 
 
 def test_daily_upvotes_accept_late_rows(spark, sf001, votes):
-    out = _run_in_two_sessions(spark, f"{sf001}/votes.parquet", SV.start_daily_upvotes, n_parts=8)
+    out = _run_in_two_sessions(spark, f"{sf001}/votes.parquet", SV.start_daily_upvotes, n_parts=8, compact=SV.compact_daily_upvotes)
     assert bag(SV.read_daily_upvotes(spark, out)) == bag(V.daily_upvotes(votes))
 
 
 def test_tag_month_posts_stream(spark, sf001, posts):
-    out = _run_in_two_sessions(spark, f"{sf001}/posts.parquet", SP.start_tag_month_posts)
+    out = _run_in_two_sessions(spark, f"{sf001}/posts.parquet", SP.start_tag_month_posts, compact=SP.compact_tag_month_posts)
     assert bag(SP.read_tag_month_posts(spark, out)) == bag(T.tag_year_month_posts(posts))
 
 
@@ -79,7 +85,7 @@ def test_tag_month_answers_in_any_order(spark, sf001, posts, scratch):
     reordered = f"{scratch}/reordered"
     posts.orderBy((posts.post_type_id == 1).cast("int"), "post_id").coalesce(1).write.parquet(reordered)
     single = glob.glob(f"{reordered}/*.parquet")[0]
-    out = _run_in_two_sessions(spark, single, SP.start_tag_month_answers)
+    out = _run_in_two_sessions(spark, single, SP.start_tag_month_answers, compact=SP.compact_tag_month_answers)
     assert bag(SP.read_tag_month_answers(spark, out)) == bag(TH.tag_year_month_answers(posts))
 
 
