@@ -1,70 +1,121 @@
-"""Stored upvote counts per post, merged batch by batch with exactly-once batches.
-
-The store is a folder of versions: ``v=<n>`` holds the full counts after the
-n-th applied batch and ``_batches/batch=<id>`` records that a batch produced
-version n. The marker is written last, so a batch that failed half way
-leaves no marker and reruns cleanly; a batch whose marker exists is skipped.
-Merging is copy-on-write: the stored counts and the batch's counts are
-summed per post in one aggregation and written as the next version.
+"""Stored upvote counts per post, updated in place batch by batch, each batch applied once.
+
+The counts table is partitioned into ``buckets`` by a hash of ``post_id``.
+Applying a batch of votes:
+
+1. if the batch's commit marker exists, do nothing;
+2. unless its staging is complete, merge the stored rows of the buckets the
+   batch touches with the batch's counts (one aggregation per post) and write
+   them to ``_staging/batch=<id>``, then mark the staging complete;
+3. replace exactly those buckets of the table from the staging folder
+   (dynamic partition overwrite);
+4. write the commit marker.
+
+A failure before step 2 completes leaves the table untouched, so the merge
+is recomputed; a failure in step 3 is repaired by redoing it from the same
+staging rows, which is idempotent. Batches must be applied one at a time.
+Work per batch is proportional to the buckets it touches, not to the table.
 """
 
 from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from forumlens.operators.votes import upvotes_per_post
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import read_votes
 
 COUNTS_SCHEMA = "post_id long, upvotes long"
+DEFAULT_BUCKETS = 64
+
 
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
 
-def _markers(spark: SparkSession, store: str) -> DataFrame | None:
-    """The commit markers, or None for a store that has none yet."""
+
+def _markers(spark: SparkSession, folder: str) -> set[str]:
+    """Batch ids recorded under ``folder`` (a short list: one row per batch)."""
     try:
-        return spark.read.schema("version long, batch string").json(f"{store}/_batches")
+        rows = spark.read.schema("batch string").json(folder).collect()
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return None
+            return set()
         raise
+    return {r["batch"] for r in rows}
 
 
-def applied_batches(spark: SparkSession, store: str) -> dict[str, int]:
-    """Batch id to the version it produced (a short list: one row per batch)."""
-    markers = _markers(spark, store)
-    if markers is None:
-        return {}
-    return {r["batch"]: r["version"] for r in markers.collect()}
+def _mark(spark: SparkSession, folder: str, batch_id: str) -> None:
+    spark.createDataFrame([(batch_id,)], "batch string").coalesce(1).write.mode("overwrite").json(
+        f"{folder}/batch={batch_id}"
+    )
 
 
-def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The counts of the latest committed version (empty before the first batch)."""
-    applied = applied_batches(spark, store)
-    if not applied:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.parquet(f"{store}/v={max(applied.values())}").select("post_id", "upvotes")
+def applied_batches(spark: SparkSession, store: str) -> set[str]:
+    return _markers(spark, f"{store}/_committed")
+
 
+def _table(spark: SparkSession, store: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("post_id long, upvotes long, bucket int").parquet(f"{store}/counts")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
 
-def apply_votes_batch(spark: SparkSession, store: str, votes: DataFrame, batch_id: str) -> bool:
-    """Merge one batch of votes into the store; returns False when it was already applied."""
-    applied = applied_batches(spark, store)
-    if batch_id in applied:
+
+def read_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The stored ``post_id, upvotes`` (empty before the first batch)."""
+    table = _table(spark, store)
+    if table is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return table.select("post_id", "upvotes")
+
+
+def stage_votes_batch(spark: SparkSession, store: str, votes: DataFrame, batch_id: str, buckets: int = DEFAULT_BUCKETS) -> str:
+    """Steps 1-2: write the merged rows of the touched buckets; returns the staging folder."""
+    staging = f"{store}/_staging/batch={batch_id}"
+    if batch_id in _markers(spark, f"{store}/_staged"):
+        return staging
+    delta = upvotes_per_post(votes).withColumn("bucket", _bucket(buckets))
+    table = _table(spark, store)
+    if table is None:
+        merged = delta
+    else:
+        touched = delta.select("bucket").distinct()
+        stored = table.join(F.broadcast(touched), "bucket", "left_semi")
+        merged = (
+            stored.unionByName(delta)
+            .groupBy("bucket", "post_id")
+            .agg(F.sum("upvotes").cast("long").alias("upvotes"))
+        )
+    merged.select("post_id", "upvotes", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    _mark(spark, f"{store}/_staged", batch_id)
+    return staging
+
+
+def apply_votes_batch(
+    spark: SparkSession, store: str, votes: DataFrame, batch_id: str, buckets: int = DEFAULT_BUCKETS
+) -> bool:
+    """Merge one batch of votes into the store; returns False when it was already applied.
+
+    The broadcast list of touched buckets has at most ``buckets`` rows.
+    """
+    if batch_id in applied_batches(spark, store):
         return False
-    version = max(applied.values(), default=0) + 1
-    merged = (
-        read_counts(spark, store)
-        .unionByName(upvotes_per_post(votes))
-        .groupBy("post_id")
-        .agg(F.sum("upvotes").cast("long").alias("upvotes"))
+    staging = stage_votes_batch(spark, store, votes, batch_id, buckets)
+    (
+        spark.read.parquet(staging)
+        .select("post_id", "upvotes", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(f"{store}/counts")
     )
-    merged.write.mode("overwrite").parquet(f"{store}/v={version}")
-    spark.createDataFrame([(version, batch_id)], "version long, batch string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{store}/_batches/batch={batch_id}")
+    _mark(spark, f"{store}/_committed", batch_id)
     return True
 
 

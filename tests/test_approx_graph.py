@@ -128,9 +128,27 @@ def test_clusters_on_a_long_chain(spark):
 def test_incremental_counts_are_idempotent(spark, votes, scratch):
     store = f"{scratch}/store"
     early, late = votes.where("vote_id % 2 = 0"), votes.where("vote_id % 2 = 1")
-    assert I.apply_votes_batch(spark, store, early, "b1")
-    assert I.apply_votes_batch(spark, store, late, "b2")
-    assert not I.apply_votes_batch(spark, store, late, "b2")
+    assert I.apply_votes_batch(spark, store, early, "b1", buckets=8)
+    assert I.apply_votes_batch(spark, store, late, "b2", buckets=8)
+    assert not I.apply_votes_batch(spark, store, late, "b2", buckets=8)
+    assert bag(I.read_counts(spark, store)) == bag(V.upvotes_per_post(votes))
+
+
+def test_incremental_batch_touching_few_buckets(spark, votes, scratch):
+    store = f"{scratch}/store"
+    I.apply_votes_batch(spark, store, votes.where("post_id <> 1"), "most", buckets=16)
+    I.apply_votes_batch(spark, store, votes.where("post_id = 1"), "post-one", buckets=16)
+    assert bag(I.read_counts(spark, store)) == bag(V.upvotes_per_post(votes))
+
+
+def test_incremental_recovers_after_staging(spark, votes, scratch):
+    # A run that stopped after staging and before replacing buckets.
+    store = f"{scratch}/store"
+    early, late = votes.where("vote_id % 3 <> 0"), votes.where("vote_id % 3 = 0")
+    I.apply_votes_batch(spark, store, early, "b1", buckets=8)
+    I.stage_votes_batch(spark, store, late, "b2", buckets=8)
+    assert bag(I.read_counts(spark, store)) == bag(V.upvotes_per_post(early))
+    assert I.apply_votes_batch(spark, store, late, "b2", buckets=8)
     assert bag(I.read_counts(spark, store)) == bag(V.upvotes_per_post(votes))
 
 
