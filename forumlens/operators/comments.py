@@ -58,3 +58,33 @@ THANKED_POSTS_SQL = """
 SELECT post_id, count(*) AS n_thanks, min(creation_date) AS first_thanked FROM comments
 WHERE post_id IS NOT NULL AND comment_id IS NOT NULL AND text = 'thank you' GROUP BY 1
 """
+
+
+def comment_activity_by_post_type(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Comments per (UTC year, month of the comment, type of the commented post).
+
+    Comments are counted per (post, month) before they meet the posts table,
+    so a much-discussed post reaches the join as a few rows. Comments on
+    unknown posts, with no post, or on posts of null type share the null group.
+    """
+    from forumlens.functions import utc_date
+
+    day = utc_date("creation_date")
+    per_post_month = comments.groupBy("post_id", F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    post_type = posts.where(F.col("post_id").isNotNull()).select("post_id", "post_type_id").dropDuplicates(["post_id"])
+    return (
+        per_post_month.join(post_type, "post_id", "left")
+        .groupBy("year", "month", "post_type_id")
+        .agg(F.sum("n").cast("long").alias("n_comments"))
+    )
+
+
+COMMENT_ACTIVITY_BY_POST_TYPE_SQL = """
+SELECT CAST(year(c.creation_date AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month(c.creation_date AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       p.post_type_id, count(*) AS n_comments
+FROM comments c LEFT JOIN (SELECT DISTINCT post_id, post_type_id FROM posts) p ON c.post_id = p.post_id
+GROUP BY ALL
+"""

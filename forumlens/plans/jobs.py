@@ -208,3 +208,7 @@ def first_answer_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_delay_by_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TH.answer_delay_by_tag(read_posts(spark, tables_dir))
+
+
+def comment_activity_by_post_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.comment_activity_by_post_type(read_posts(spark, tables_dir), read_comments(spark, tables_dir))
