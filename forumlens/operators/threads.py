@@ -132,6 +132,43 @@ def question_threads(posts: DataFrame) -> DataFrame:
     )
 
 
+def question_thread_chunks(posts: DataFrame, max_answers: int = 10_000) -> DataFrame:
+    """Question threads cut into rows of about ``max_answers`` answers each.
+
+    ``question_id, chunk, n_chunks, question_tags, answers``: a question with
+    n answer rows gets ceil(n / max_answers) chunks, and each answer lands in
+    the chunk a hash of its id picks, so no row and no task has to hold a very
+    popular question's whole thread. Every chunk carries the question's tag
+    texts; unanswered questions and orphan answers keep their rows. Answers
+    are sorted within a chunk as in ``question_threads``.
+    """
+    if not isinstance(max_answers, int) or isinstance(max_answers, bool) or max_answers < 1:
+        raise ValueError(f"max_answers must be a positive integer, got {max_answers!r}")
+    answers = answers_by_question(posts)
+    sizes = answers.groupBy("question_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_answers)).cast("int").alias("n_chunks")
+    )
+    chunked = answers.join(sizes, "question_id").select(
+        "question_id",
+        F.pmod(F.xxhash64("answer_id", "creation_date"), F.col("n_chunks")).cast("int").alias("chunk"),
+        F.struct("answer_id", "creation_date").alias("answer"),
+    )
+    per_chunk = chunked.groupBy("question_id", "chunk").agg(F.sort_array(F.collect_list("answer")).alias("answers"))
+    tags = tagged_questions(posts).groupBy("question_id").agg(F.sort_array(F.collect_list("tags")).alias("question_tags"))
+    empty_answers = F.array().cast(f"array<{ANSWER_STRUCT}>")
+    return (
+        per_chunk.join(sizes, "question_id")
+        .join(tags, "question_id", "full_outer")
+        .select(
+            "question_id",
+            F.coalesce(F.col("chunk"), F.lit(0)).alias("chunk"),
+            F.coalesce(F.col("n_chunks"), F.lit(1)).alias("n_chunks"),
+            F.coalesce(F.col("question_tags"), F.array().cast("array<string>")).alias("question_tags"),
+            F.coalesce(F.col("answers"), empty_answers).alias("answers"),
+        )
+    )
+
+
 def flatten_threads(threads: DataFrame) -> DataFrame:
     """Unnest threads into one row per (answer, question tag entry, tag occurrence)."""
     tags = F.flatten(F.transform("question_tags", lambda t: F.coalesce(tag_array(t), F.array().cast("array<string>"))))

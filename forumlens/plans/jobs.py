@@ -212,3 +212,7 @@ def answer_delay_by_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_activity_by_post_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.comment_activity_by_post_type(read_posts(spark, tables_dir), read_comments(spark, tables_dir))
+
+
+def question_thread_chunks_job(spark: SparkSession, tables_dir: str, max_answers: int = 10_000) -> DataFrame:
+    return TH.question_thread_chunks(read_posts(spark, tables_dir), max_answers)

@@ -177,3 +177,18 @@ def test_salted_join_equals_plain_join(spark, posts, dirty):
     assert bag(TH.orphan_answers(both, min_hot_rows=1, max_hot_keys=5)) == bag(TH.orphan_answers(both))
     anti = salted_join(TH.answers_by_question(both), P.tagged_questions(both), "question_id", ["answer_id"], "left_anti", buckets=5, min_hot_rows=10)
     assert bag(anti) == bag(TH.answers_by_question(both).join(P.tagged_questions(both), "question_id", "left_anti"))
+
+
+def test_thread_chunks_hold_the_same_answers(spark, posts, dirty):
+    # One invented question drawing 300 answers, cut into chunks of at most about 40.
+    hot = [(2000 + i, 2, 3, "2014-05-01T00:00:00.000", None, None, None) for i in range(300)]
+    both = posts.unionByName(dirty).unionByName(spark.createDataFrame(hot, posts.schema))
+    chunks = TH.question_thread_chunks(both, max_answers=40)
+    assert bag(TH.flatten_threads(chunks)) == bag(TH.answer_tags(both))
+    per_question = {}
+    for q, chunk, n, _, answers in rows(chunks):
+        per_question.setdefault(q, []).append((chunk, n, len(answers)))
+    assert sorted(per_question) == sorted(q for q, *_ in rows(TH.question_threads(both)))
+    hot_chunks = per_question[3]
+    assert hot_chunks[0][1] == 8 and sum(a for *_, a in hot_chunks) == 302
+    assert all(len(v) == 1 for q, v in per_question.items() if q != 3)
