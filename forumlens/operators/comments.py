@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions import contains_pattern, full_match
+from forumlens.functions import contains_pattern, full_match, utc_date
 from forumlens.functions.text import THANK_YOU
 
 
@@ -67,8 +67,6 @@ def comment_activity_by_post_type(posts: DataFrame, comments: DataFrame) -> Data
     so a much-discussed post reaches the join as a few rows. Comments on
     unknown posts, with no post, or on posts of null type share the null group.
     """
-    from forumlens.functions import utc_date
-
     day = utc_date("creation_date")
     per_post_month = comments.groupBy("post_id", F.year(day).alias("year"), F.month(day).alias("month")).agg(
         F.count(F.lit(1)).alias("n")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions import is_valid_export_time, require_year, tag_array, written_month, written_year
+from forumlens.functions import export_time, is_valid_export_time, require_year, tag_array, written_month, written_year
 from forumlens.operators.duck import TAG_LIST, VALID_CREATION_DATE, WRITTEN_MONTH, WRITTEN_YEAR
 from forumlens.operators.joins import salted_join
 from forumlens.operators.posts import (
@@ -20,6 +20,7 @@ from forumlens.operators.posts import (
     answers_by_question,
     in_year,
     question_tag_rows,
+    question_tag_sets,
     tagged_questions,
 )
 
@@ -259,8 +260,6 @@ def first_answer_delay(posts: DataFrame) -> DataFrame:
     aggregate per parent id, which combines map-side, so a question with very
     many answers costs one partial minimum per task.
     """
-    from forumlens.functions import export_time
-
     first = (
         posts.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull())
         .select(F.col("parent_id").alias("question_id"), export_time("creation_date").alias("answered"))
@@ -296,8 +295,6 @@ def answer_delay_by_tag(posts: DataFrame, accuracy: int = 1000) -> DataFrame:
     Negative delays (an answer dated before its question) are kept: they are
     facts of the data, not errors to hide.
     """
-    from forumlens.operators.posts import question_tag_sets
-
     delays = first_answer_delay(posts).select("question_id", "hours")
     return (
         question_tag_sets(posts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions import utc_date
+from forumlens.functions import utc_date, utc_day_start
 from forumlens.operators.ranking import top_k_with_ties
 
 UPVOTE = 2
@@ -91,8 +91,6 @@ WHERE rank <= {{k}} ORDER BY rank, question_id
 
 def daily_upvotes(votes: DataFrame) -> DataFrame:
     """Upvotes and distinct upvoted posts per UTC day: ``day_start, n_upvotes, n_posts``."""
-    from forumlens.functions import utc_day_start
-
     return (
         upvote_votes(votes)
         .groupBy(utc_day_start("creation_date").alias("day_start"))

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.functions.text import THANK_YOU
+from forumlens.operators import approx as A
 from forumlens.operators import comments as C
 from forumlens.operators import posts as P
 from forumlens.operators import tags as T
 from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
+from forumlens.operators.graph import tag_clusters
+from forumlens.operators.suggest import tag_suggestion
 from forumlens.sources.tables import (
     read_comments,
     read_post_types,
@@ -163,38 +166,26 @@ def thanked_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # approximate and graph ------------------------------------------------------
 
 def approx_distinct_tags_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from forumlens.operators.approx import approx_distinct_tags_per_month
-
-    return approx_distinct_tags_per_month(read_posts(spark, tables_dir))
+    return A.approx_distinct_tags_per_month(read_posts(spark, tables_dir))
 
 
 def approx_voted_posts_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from forumlens.operators.approx import approx_voted_posts_per_month
-
-    return approx_voted_posts_per_month(read_votes(spark, tables_dir))
+    return A.approx_voted_posts_per_month(read_votes(spark, tables_dir))
 
 
 def approx_top_upvoted_posts_job(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    from forumlens.operators.approx import approx_top_upvoted_posts
-
-    return approx_top_upvoted_posts(read_votes(spark, tables_dir), share)
+    return A.approx_top_upvoted_posts(read_votes(spark, tables_dir), share)
 
 
 def approx_answer_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from forumlens.operators.approx import approx_answer_quantiles
-
-    return approx_answer_quantiles(read_posts(spark, tables_dir))
+    return A.approx_answer_quantiles(read_posts(spark, tables_dir))
 
 
 def tag_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from forumlens.operators.graph import tag_clusters
-
     return tag_clusters(read_posts(spark, tables_dir))
 
 
 def tag_suggestion_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    from forumlens.operators.suggest import tag_suggestion
-
     return tag_suggestion(read_posts(spark, tables_dir), k)
 
 
