@@ -186,7 +186,12 @@ def posts_enriched(posts: DataFrame) -> DataFrame:
     UTC instant of a valid creation date, else null, and year and month follow
     it; ``tag_list`` is empty when the post has no tags.
     """
-    return posts.dropDuplicates(["post_id"]).select(
+    return enriched_columns(posts.dropDuplicates(["post_id"]))
+
+
+def enriched_columns(posts: DataFrame) -> DataFrame:
+    """The enriched columns of every post row, copies included."""
+    return posts.select(
         "post_id",
         "post_type_id",
         "parent_id",

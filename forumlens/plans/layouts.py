@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions import require_year
-from forumlens.operators.posts import posts_enriched
+from forumlens.operators.posts import enriched_columns
 from forumlens.operators.tags import tag_month_posts
 from forumlens.operators.threads import flatten_threads, question_threads
 from forumlens.plans.storage import fresh_dir
@@ -24,10 +24,16 @@ def write_posts_enriched(posts: DataFrame, path: str, files_per_month: int = 8)
     month (or the invalid-date partition) is not written by a single task. A
     rerun replaces the whole table, not only the partitions it touches.
     """
-    spread = F.pmod(F.xxhash64("post_id"), F.lit(files_per_month))
+    # One shuffle does both jobs: copies of a post are identical, so they meet
+    # in the same (year, month, spread) partition, where the de-duplication
+    # needs no further exchange.
+    spread = F.pmod(F.xxhash64("post_id"), F.lit(files_per_month)).alias("_spread")
     (
-        posts_enriched(posts)
-        .repartition("year", "month", spread)
+        enriched_columns(posts)
+        .withColumn("_spread", spread)
+        .repartition("year", "month", "_spread")
+        .dropDuplicates(["year", "month", "_spread", "post_id"])
+        .drop("_spread")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year", "month")
