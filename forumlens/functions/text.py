@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numbers
 import re
 
 from pyspark.sql import Column
@@ -44,8 +45,8 @@ def require_year(year) -> int:
     """Validate a calendar-year argument before any Spark work starts."""
     if isinstance(year, bool):
         raise ValueError(f"year must be an integer, got {year!r}")
-    if isinstance(year, int):
-        return year
+    if isinstance(year, numbers.Integral):
+        return int(year)
     if isinstance(year, str) and re.fullmatch(r"[+-]?[0-9]+", year.strip()):
         return int(year.strip())
     raise ValueError(f"year must be an integer, got {year!r}")
