@@ -6,7 +6,8 @@
     spark-submit forumlens/cli.py thank-you        TABLES_DIR OUTPUT [--pattern REGEX]
     spark-submit forumlens/cli.py split-export     TABLES_DIR OUTPUT
 
-TABLES_DIR holds the ``dump_lines`` table. Text outputs are
+TABLES_DIR holds the ``dump_lines`` table, or with ``--raw`` names the raw
+JSON-lines export files themselves. Text outputs are
 ``key<TAB>value`` lines in a new folder; an existing folder is an error. The
 year is checked before any Spark work starts.
 """
@@ -27,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--year")
     parser.add_argument("--files", type=int, default=4)
     parser.add_argument("--pattern", default=THANK_YOU)
+    parser.add_argument("--raw", action="store_true", help="TABLES_DIR names raw JSON-lines export files")
     args = parser.parse_args(argv)
     year = None
     if args.job in ("tag-month-posts", "tag-month-answers"):
@@ -38,12 +40,13 @@ def main(argv: list[str] | None = None) -> None:
 
     from forumlens.plans import dump_jobs as DJ
     from forumlens.session import build_session
+    from forumlens.sources.dump import read_export_lines
     from forumlens.sources.tables import read_dump_lines
     from forumlens.sources.text_results import write_results
 
     started_here = SparkSession.getActiveSession() is None
     spark = build_session()
-    lines = read_dump_lines(spark, args.tables_dir)
+    lines = read_export_lines(spark, args.tables_dir) if args.raw else read_dump_lines(spark, args.tables_dir)
     if args.job == "upvote-ranking":
         DJ.write_upvote_ranking(DJ.upvote_ranking_from_dump(lines), args.output)
     elif args.job == "tag-month-posts":
