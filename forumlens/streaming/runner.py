@@ -13,12 +13,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 CATCH_UP = {"availableNow": True}
 
 
-def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema=None
+) -> DataFrame:
     """A Parquet folder (or file) as a stream; new files are picked up as they land.
 
-    The schema is taken from the files already there, as streams need a fixed
-    schema up front.
+    Streams need a fixed schema up front: pass ``schema`` for a folder whose
+    layout is known, or let it be taken from the files already there (which
+    also recognises a table stored as a single file).
     """
+    if schema is not None:
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(path)
     static = spark.read.parquet(path)
     reader = spark.readStream.schema(static.schema)
     files = static.inputFiles()

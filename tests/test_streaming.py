@@ -95,6 +95,16 @@ def test_thank_you_stream_writes_each_match_once(spark, sf001):
     assert bag(SC.read_thank_you_comments(spark, out)) == bag(C.match_comments(comments))
 
 
+def test_stream_with_a_given_schema(spark, sf001):
+    comments = spark.read.parquet(f"{sf001}/comments.parquet")
+    _, files = _split(f"{sf001}/comments.parquet", 3)
+    source, out, ck = scratch_dir(), scratch_dir(), scratch_dir()
+    _feed(files, source)
+    stream = read_table_stream(spark, source, schema=comments.schema)
+    finish(SC.start_thank_you_comments(stream, out, ck))
+    assert bag(SC.read_thank_you_comments(spark, out)) == bag(C.match_comments(comments))
+
+
 def test_dump_ingest_and_quarantine(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/dump_lines.parquet")
     ents = _run_in_two_sessions(spark, f"{sf001}/dump_lines.parquet", SD.start_entity_ingest)
