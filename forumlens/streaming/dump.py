@@ -34,6 +34,32 @@ def start_quarantine(lines: DataFrame, output: str, checkpoint: str, trigger: di
     return start(writer, checkpoint, trigger)
 
 
+def start_raw_export_ingest(
+    spark: SparkSession, folder: str, output: str, checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Ingest raw JSON-lines export files as they land in ``folder``.
+
+    Each micro-batch holds whole files; its lines are numbered within their
+    files, split into entity and quarantine rows by one parse, and written to
+    ``output/batch_id=<id>`` partitioned by kind, so a replayed batch
+    replaces its own output.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(folder).select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = D.split_dump(D.number_lines(batch))
+        rows.write.mode("overwrite").partitionBy("kind").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    return start(raw.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
 def read_entities(spark: SparkSession, output: str) -> DataFrame:
     written = spark.read.parquet(output).where(F.col("kind").isin(*D.ENTITY_KINDS))
     return written.select(*[dst for dst, _ in D.ENTITY_COLUMNS], "src_file", "line_no")

@@ -6,6 +6,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forumlens.operators import comments as C
 from forumlens.operators import tags as T
@@ -112,3 +113,25 @@ def test_dump_ingest_and_quarantine(spark, sf001):
     assert bag(SD.read_entities(spark, ents)) == bag(D.dump_entities(lines))
     assert bag(SD.read_ingest_quarantine(spark, ents)) == bag(D.dump_rejected_records(lines))
     assert bag(SD.read_quarantine(spark, quarantine)) == bag(D.dump_rejected_records(lines))
+
+
+def test_raw_export_files_stream_in(spark, sf001):
+    # The export's own lines, written out as raw JSON-lines files that arrive in two rounds.
+    lines = spark.read.parquet(f"{sf001}/dump_lines.parquet")
+    staging, source, out, ck = scratch_dir(), scratch_dir(), scratch_dir(), scratch_dir()
+    by_file = {}
+    for r in lines.orderBy("src_file", "line_no").collect():
+        by_file.setdefault(r.src_file, []).append(r.line)
+    names = sorted(by_file)
+    for name in names:
+        with open(f"{staging}/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(by_file[name]) + "\n")
+    for round_names in (names[:2], names[2:]):
+        for i, name in enumerate(round_names):
+            target = shutil.copy(f"{staging}/{name}", source)
+            os.utime(target, (1_000_000_000 + names.index(name), 1_000_000_000 + names.index(name)))
+        finish(SD.start_raw_export_ingest(spark, source, out, ck, max_files_per_trigger=1))
+    written = SD.read_entities(spark, out).withColumn("src_file", F.regexp_extract("src_file", "[^/]+$", 0))
+    assert bag(written) == bag(D.dump_entities(lines))
+    quarantine = SD.read_ingest_quarantine(spark, out).withColumn("src_file", F.regexp_extract("src_file", "[^/]+$", 0))
+    assert bag(quarantine) == bag(D.dump_rejected_records(lines))
