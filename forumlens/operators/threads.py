@@ -306,3 +306,58 @@ def answer_delay_by_tag(posts: DataFrame, accuracy: int = 1000) -> DataFrame:
             F.percentile_approx("hours", 0.5, accuracy).alias("median_hours_est"),
         )
     )
+
+
+ACCEPTED = 1
+
+
+def accepted_answer_rate_by_tag(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per tag and question month: questions asked, those with an accepted answer, and the share.
+
+    A question counts as accepted when some answer to it (type 2, its
+    parent_id) received a vote of type 1. Questions need a valid creation
+    date, which gives the year and month; each question id counts once per
+    tag however often its rows repeat. The accepted answers are reduced to
+    distinct question ids before they meet the tags, so a question with many
+    accept votes is one row.
+    """
+    accepted_posts = votes.where((F.col("vote_type_id") == ACCEPTED) & F.col("post_id").isNotNull()).select(
+        F.col("post_id").alias("answer_id")
+    ).distinct()
+    answers = posts.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull()).select(
+        F.col("post_id").alias("answer_id"), F.col("parent_id").alias("question_id")
+    ).distinct()
+    accepted_questions = answers.join(accepted_posts, "answer_id", "left_semi").select("question_id").distinct()
+    questions = (
+        posts.where((F.col("post_type_id") == QUESTION) & is_valid_export_time("creation_date"))
+        .select(
+            F.col("post_id").alias("question_id"),
+            written_year("creation_date").alias("year"),
+            written_month("creation_date").alias("month"),
+            F.explode(tag_array("tags")).alias("tag"),
+        )
+        .distinct()
+    )
+    flagged = questions.join(
+        accepted_questions.withColumn("accepted", F.lit(1)), "question_id", "left"
+    )
+    return flagged.groupBy("tag", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_questions"),
+        F.count("accepted").alias("n_accepted"),
+        (F.count("accepted") / F.count(F.lit(1))).alias("accepted_share"),
+    )
+
+
+ACCEPTED_ANSWER_RATE_BY_TAG_SQL = f"""
+WITH acc AS (
+  SELECT DISTINCT a.parent_id AS question_id FROM posts a
+  WHERE a.post_type_id = 2 AND a.parent_id IS NOT NULL
+    AND a.post_id IN (SELECT post_id FROM votes WHERE vote_type_id = 1 AND post_id IS NOT NULL)
+), q AS (
+  SELECT DISTINCT post_id AS question_id, {WRITTEN_YEAR} AS year, {WRITTEN_MONTH} AS month, unnest({TAG_LIST}) AS tag
+  FROM posts WHERE post_type_id = 1 AND {VALID_CREATION_DATE} AND tags IS NOT NULL
+)
+SELECT tag, year, month, count(*) AS n_questions, count(acc.question_id) AS n_accepted,
+       count(acc.question_id) / count(*) AS accepted_share
+FROM q LEFT JOIN acc ON q.question_id = acc.question_id GROUP BY ALL
+"""

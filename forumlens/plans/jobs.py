@@ -207,3 +207,7 @@ def comment_activity_by_post_type_job(spark: SparkSession, tables_dir: str) -> D
 
 def question_thread_chunks_job(spark: SparkSession, tables_dir: str, max_answers: int = 10_000) -> DataFrame:
     return TH.question_thread_chunks(read_posts(spark, tables_dir), max_answers)
+
+
+def accepted_answer_rate_by_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TH.accepted_answer_rate_by_tag(read_posts(spark, tables_dir), read_votes(spark, tables_dir))
