@@ -9,12 +9,16 @@ from forumlens.functions import contains_pattern, full_match, utc_date
 from forumlens.functions.text import THANK_YOU
 
 
-def match_comments(comments: DataFrame, pattern: str = THANK_YOU) -> DataFrame:
+def match_comments(comments: DataFrame, pattern: str = THANK_YOU, full: bool = True) -> DataFrame:
     """Comments whose entire text matches ``pattern`` (case-sensitive, untrimmed), by id.
 
     With the default only the exact nine characters ``thank you`` qualify; the
     literal default becomes an equality that reaches the Parquet scan.
+    ``full=False`` finds the pattern anywhere in the text instead
+    (``comments_containing``).
     """
+    if not full:
+        return comments_containing(comments, pattern)
     return (
         comments.where(F.col("comment_id").isNotNull() & F.col("text").isNotNull() & full_match("text", pattern))
         .select("comment_id", "text")

@@ -76,6 +76,7 @@ def test_match_comments_whole_text(comments):
 def test_comments_containing(comments):
     got = [r[0] for r in rows(C.comments_containing(comments))]
     assert got == [20, 22, 23, 24, 26, 28, 100]
+    assert rows(C.match_comments(comments, full=False)) == rows(C.comments_containing(comments))
 
 
 def test_thanked_posts(comments):
