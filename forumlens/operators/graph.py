@@ -80,3 +80,22 @@ def tag_clusters(posts: DataFrame) -> DataFrame:
     return labelled.join(sizes, "component").select(
         F.col("node").alias("tag"), F.col("component").alias("cluster"), "cluster_size"
     )
+
+
+# Every tag reachable from each tag through shared questions, by recursion;
+# a cluster is named by its smallest reachable tag.
+TAG_CLUSTERS_SQL = """
+WITH RECURSIVE s AS (
+  SELECT DISTINCT post_id AS question_id, unnest(regexp_extract_all(tags, '<([^<>]+)>', 1)) AS tag
+  FROM posts WHERE post_type_id = 1 AND post_id IS NOT NULL AND tags IS NOT NULL
+), e AS (
+  SELECT DISTINCT a.tag AS x, b.tag AS y FROM s a JOIN s b ON a.question_id = b.question_id
+), r(tag, reach) AS (
+  SELECT DISTINCT tag, tag FROM s
+  UNION
+  SELECT r.tag, e.y FROM r JOIN e ON r.reach = e.x
+), c AS (
+  SELECT tag, min(reach) AS cluster FROM r GROUP BY tag
+)
+SELECT tag, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM c
+"""
