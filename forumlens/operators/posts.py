@@ -189,6 +189,17 @@ def posts_enriched(posts: DataFrame) -> DataFrame:
     return enriched_columns(posts.dropDuplicates(["post_id"]))
 
 
+POSTS_ENRICHED_SQL = f"""
+SELECT DISTINCT ON (post_id) post_id, post_type_id, parent_id, title,
+       CASE WHEN {VALID_CREATION_DATE}
+            THEN strptime(creation_date, '%Y-%m-%dT%H:%M:%S.%g') AT TIME ZONE 'UTC' END AS created,
+       CASE WHEN {VALID_CREATION_DATE} THEN {WRITTEN_YEAR} END AS year,
+       CASE WHEN {VALID_CREATION_DATE} THEN {WRITTEN_MONTH} END AS month,
+       coalesce({TAG_LIST}, CAST([] AS VARCHAR[])) AS tag_list
+FROM posts
+"""
+
+
 def enriched_columns(posts: DataFrame) -> DataFrame:
     """The enriched columns of every post row, copies included."""
     return posts.select(
