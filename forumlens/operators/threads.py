@@ -2,13 +2,13 @@
 
 An answer (type 2) names its question (type 1) in ``parent_id``. A very
 popular question can hold a large share of all answers, so aggregating jobs
-count answers per (question, month) before they meet the question's tags:
-the hot key then reaches the join as a handful of rows.
+count answers per (question, month) before they meet the question's tags,
+and then multiply the two inside one row per question instead of joining.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions import export_time, is_valid_export_time, require_year, tag_array, written_month, written_year
@@ -51,27 +51,66 @@ WHERE a.post_type_id = 2 AND a.parent_id IS NOT NULL
 """
 
 
+ENTRY = "array<struct<is_answer:boolean,tag:string,year:int,month:int>>"
+
+
+def answer_entries(question: Column, answer: Column, question_key: Column, tags: Column, year: Column, month: Column) -> Column:
+    """Per post row: its question's tag entries, or its own answer-month entry, as one array.
+
+    ``question`` and ``answer`` say which kind of row it is; ``question_key``
+    names the question the entries belong to.
+    """
+    as_question = F.transform(
+        tag_array(tags),
+        lambda t: F.struct(
+            F.lit(False).alias("is_answer"), t.alias("tag"), F.lit(None).cast("int").alias("year"),
+            F.lit(None).cast("int").alias("month"),
+        ),
+    )
+    as_answer = F.array(
+        F.struct(F.lit(True).alias("is_answer"), F.lit(None).cast("string").alias("tag"), year.alias("year"), month.alias("month"))
+    )
+    return F.when(question, as_question).when(answer, as_answer).cast(ENTRY)
+
+
+def answers_per_tag_month(keyed_entries: DataFrame) -> DataFrame:
+    """(tag, year, month, n_answers) from ``question_key, e`` rows built by ``answer_entries``.
+
+    Counts (answer row, question row, tag occurrence) triples without a join:
+    entries are counted per question key (combining map-side, so a question
+    drawing very many answers shrinks to one row per month), each question's
+    month counts and tag counts are gathered into one row (bounded by its
+    months and its own tags), and their products are summed.
+    """
+    counted = keyed_entries.groupBy("question_key", "e.is_answer", "e.tag", "e.year", "e.month").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_question = counted.groupBy("question_key").agg(
+        F.collect_list(F.when(F.col("is_answer"), F.struct("year", "month", "n"))).alias("months"),
+        F.collect_list(F.when(~F.col("is_answer"), F.struct("tag", "n"))).alias("tags"),
+    )
+    return (
+        per_question.where((F.size("months") > 0) & (F.size("tags") > 0))
+        .select(F.explode("months").alias("m"), "tags")
+        .select("m", F.explode("tags").alias("t"))
+        .groupBy(F.col("t.tag").alias("tag"), F.col("m.year").alias("year"), F.col("m.month").alias("month"))
+        .agg(F.sum(F.col("m.n") * F.col("t.n")).cast("long").alias("n_answers"))
+    )
+
+
 def _answer_tag_counts(posts: DataFrame, year=None) -> DataFrame:
     """(tag, year, month, n_answers) over answers with a valid date (in ``year`` if given)."""
     valid = in_year(year) if year is not None else is_valid_export_time("creation_date")
-    answers_per_month = (
-        answers_by_question(posts)
-        .where(valid)
-        .groupBy(
-            "question_id",
-            written_year("creation_date").alias("year"),
-            written_month("creation_date").alias("month"),
-        )
-        .agg(F.count(F.lit(1)).alias("n_answer_rows"))
+    question = (F.col("post_type_id") == QUESTION) & F.col("post_id").isNotNull() & (F.length("tags") > 0)
+    answer = (F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull() & valid
+    entries = answer_entries(
+        question, answer, F.col("post_id"), F.col("tags"), written_year("creation_date"), written_month("creation_date")
     )
-    tag_weights = (
-        question_tag_rows(posts).groupBy("question_id", "tag").agg(F.count(F.lit(1)).alias("n_tag_rows"))
-    )
-    return (
-        answers_per_month.join(tag_weights, "question_id")
-        .groupBy("tag", "year", "month")
-        .agg(F.sum(F.col("n_answer_rows") * F.col("n_tag_rows")).cast("long").alias("n_answers"))
+    keyed = posts.where(question | answer).select(
+        F.when(question, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_key"),
+        F.explode(entries).alias("e"),
     )
+    return answers_per_tag_month(keyed)
 
 
 def tag_month_answers(posts: DataFrame, year) -> DataFrame:
