@@ -2,8 +2,10 @@
 
 An answer (type 2) names its question (type 1) in ``parent_id``. A very
 popular question can hold a large share of all answers, so aggregating jobs
-count answers per (question, month) before they meet the question's tags,
-and then multiply the two inside one row per question instead of joining.
+count answers per (question, month) before they meet the question's tags:
+the hot key then reaches the join as a handful of rows. Over the raw export,
+where one parse is the main cost, ``answers_per_tag_month`` multiplies the
+two counts inside one row per question instead of joining.
 """
 
 from __future__ import annotations
@@ -99,18 +101,32 @@ def answers_per_tag_month(keyed_entries: DataFrame) -> DataFrame:
 
 
 def _answer_tag_counts(posts: DataFrame, year=None) -> DataFrame:
-    """(tag, year, month, n_answers) over answers with a valid date (in ``year`` if given)."""
+    """(tag, year, month, n_answers) over answers with a valid date (in ``year`` if given).
+
+    Over typed Parquet tables the two sides scan separately: the answer side
+    reads three small columns and its year prefix reaches the scan, and both
+    sides are counted per question before they meet, so a question drawing
+    very many answers arrives at the join as one row per month.
+    """
     valid = in_year(year) if year is not None else is_valid_export_time("creation_date")
-    question = (F.col("post_type_id") == QUESTION) & F.col("post_id").isNotNull() & (F.length("tags") > 0)
-    answer = (F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull() & valid
-    entries = answer_entries(
-        question, answer, F.col("post_id"), F.col("tags"), written_year("creation_date"), written_month("creation_date")
+    answers_per_month = (
+        answers_by_question(posts)
+        .where(valid)
+        .groupBy(
+            "question_id",
+            written_year("creation_date").alias("year"),
+            written_month("creation_date").alias("month"),
+        )
+        .agg(F.count(F.lit(1)).alias("n_answer_rows"))
     )
-    keyed = posts.where(question | answer).select(
-        F.when(question, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_key"),
-        F.explode(entries).alias("e"),
+    tag_weights = (
+        question_tag_rows(posts).groupBy("question_id", "tag").agg(F.count(F.lit(1)).alias("n_tag_rows"))
+    )
+    return (
+        answers_per_month.join(tag_weights, "question_id")
+        .groupBy("tag", "year", "month")
+        .agg(F.sum(F.col("n_answer_rows") * F.col("n_tag_rows")).cast("long").alias("n_answers"))
     )
-    return answers_per_tag_month(keyed)
 
 
 def tag_month_answers(posts: DataFrame, year) -> DataFrame:
