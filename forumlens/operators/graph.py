@@ -46,13 +46,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``u`` and ``v``.
     Converged edges form one star per component whose centre is the
-    component's minimum; the loop stops when no centre is also a leaf.
+    component's minimum; the loop stops when every leaf has a single centre
+    and no centre is also a leaf.
     """
     current = cut_lineage(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
     for _ in range(MAX_ROUNDS):
         current = cut_lineage(_small_star(_large_star(current)))
-        centres = current.select(F.col("v").alias("u")).distinct()
-        if current.join(centres, "u", "left_semi").isEmpty():
+        leaves = current.select(F.col("u").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+        centres = current.select(F.col("v").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+        roles = leaves.unionByName(centres).groupBy("n").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+        if roles.where("leaf > 1 OR (leaf = 1 AND centre = 1)").isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
