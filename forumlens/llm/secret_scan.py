@@ -37,7 +37,7 @@ TREES, DEPTH, SEED, ROWS_PER_RULE = 25, 8, 10, 40
 THRESHOLD = 0.5
 
 
-def features(candidate: str, before: str, path: str) -> list[float]:
+def features(before: str, candidate: str, path: str) -> list[float]:
     """What the forest sees of one candidate."""
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in candidate]
     n = len(kinds)
@@ -127,7 +127,7 @@ def scan_secrets(docs: DataFrame, path: str = "source", findings: Sequence[tuple
         forest = _forest(table)
         for batch in batches:
             found = [
-                (doc_id, start, candidate, features(candidate, before, where or ""))
+                (doc_id, start, candidate, features(before, candidate, where or ""))
                 for doc_id, where, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "path", "text")))
                 for start, candidate, before in candidates(text or "")
             ]
