@@ -13,8 +13,10 @@ overlap.
    with the smallest one: a bucket of k members gives k - 1 pairs, not k * k.
 3. The likelihood of a pair's registers, given both set sizes, estimates the
    overlap and clears hopeless pairs; the others are confirmed on full sets.
-4. Confirmed links form components. Buckets that still span several components
-   pair their members across these, until every bucket's links are known.
+4. Confirmed links form components. In buckets that still span several, each
+   member also meets a few more members drawn at random, if of another
+   component. The draws differ from bucket to bucket, and linked documents share
+   ten buckets on average, so a link that matters is all but sure to be tested.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ SIMILARITY = 75  # percent of the union that two sets must share
 REGISTERS = 128
 BAND = 4  # registers to a band: a pair at the limit misses all 32 bands five times in a million
 BASE, RATE, LEVELS = 1.001, 20.0, 2**16 - 2
+CENTRES = 6  # members of a bucket that all the others meet, if the first star leaves it in pieces
 ESTIMATE_SLACK = 0.19  # five standard deviations of the estimate at the limit
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -159,13 +162,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = classes.select(F.col("doc_id").alias("node"))
     found = _saved(connected_components(nodes, links.toDF("u", "v")), f"{work}/components")
 
-    # Buckets whose members are not yet all connected: the links between their components.
-    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id")
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = _saved(placed.join(open_bands.select("band"), "band").select("band", "a", "doc_id", "component"), f"{work}/open")
-    x, y = left.alias("x"), left.alias("y")
-    across = x.join(y, "band").where("x.component < y.component AND x.a != x.doc_id AND y.a != y.doc_id")
-    across = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    # Buckets whose members are not yet all connected: more stars, between components.
+    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("band", "doc_id", "component")
+    draws = [
+        F.min(F.struct(F.xxhash64(F.lit(k), "band", "doc_id"), "doc_id", "component")).alias(f"c{k}") for k in range(CENTRES)
+    ]
+    spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *draws).where("low != high")
+    centres = spans.select("band", F.explode(F.array_distinct(F.array(*[F.struct(f"c{k}.doc_id", f"c{k}.component") for k in range(CENTRES)]))).alias("c"))
+    across = placed.join(centres, "band").where("component != c.component")
+    across = across.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b")).distinct()
     more = _links(across, classes, docs, f"{work}/across")
     if not more.isEmpty():
         component = found.select("node", "component")
