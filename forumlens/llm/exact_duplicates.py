@@ -49,6 +49,8 @@ def digest_state(spark: SparkSession, path: str, digest: Callable[[Column], Colu
     session = spark.newSession()  # the state store is chosen here, not in the caller's session
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # Without this, every state partition reserves megabytes of disk, however little it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = read_table_stream(session, path).select(
         digest(F.coalesce("text", F.lit(""))).alias("digest"), F.col("doc_id").cast("long"), F.input_file_name().alias("location")
@@ -77,7 +79,8 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
 
     # Full bytes of every hit against the bytes of the document that stays.
     hits = groups.where("group_size > 1").select("digest", "keep_id")
-    suspects = seen.join(hits, "digest")
+    seen.join(hits, "digest").write.parquet(f"{work}/suspects")
+    suspects = spark.read.parquet(f"{work}/suspects")
     stays = suspects.where("doc_id = keep_id").groupBy("digest").agg(F.min("text").alias("kept_text"))
     suspects.where("doc_id != keep_id").join(stays, "digest").where("text != kept_text").select("digest").distinct().write.parquet(
         f"{work}/collisions"
