@@ -2,13 +2,13 @@
 
 A single question can hold a large share of all answers. Joining answers to
 questions on that id would send all of its answers to one task. This join
-finds the heaviest keys of the large side (at most ``max_hot_keys`` of them,
-each with at least ``min_hot_rows`` rows: a list of proven size, safe to
-broadcast), spreads their rows over ``buckets`` salt values by a
-deterministic hash, and copies the small side's rows of those keys once per
-bucket. Other keys join as usual. The salt is a hash of row columns, not a
-random number, so a task recomputed after an executor loss makes the same
-split.
+calls a key hot when it has more rows than an average shuffle partition, and
+spreads its rows over as many salt values as it would fill partitions; only
+the small side's rows of those keys are copied, once per salt value. There are
+fewer hot keys than shuffle partitions, whatever the data, so their list is
+safe to broadcast. Other keys join as usual. The salt is a hash of row columns,
+not a random number, so a task recomputed after an executor loss makes the
+same split.
 """
 
 from __future__ import annotations
@@ -19,33 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
-_HOT = "_hot"
+_SPLITS = "_splits"
 
 
-def hot_keys(df: DataFrame, key: str, min_hot_rows: int, max_hot_keys: int) -> DataFrame:
-    """The heaviest keys of ``df``: at most ``max_hot_keys`` keys with at least ``min_hot_rows`` rows."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= min_hot_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_hot_keys)
-        .select(key, F.lit(True).alias(_HOT))
-    )
+def hot_keys(df: DataFrame, key: str, rows_per_task: int | None = None) -> DataFrame:
+    """Keys of ``df`` with more than ``rows_per_task`` rows, and how many tasks each fills.
+
+    The default is the mean size of a shuffle partition of ``df``.
+    """
+    keyed = df.where(F.col(key).isNotNull())
+    if rows_per_task is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_task = max(1, keyed.count() // partitions)
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_task)
+    return counts.select(key, F.ceil(F.col("_rows") / rows_per_task).cast("int").alias(_SPLITS))
 
 
 def salted_join(
-    large: DataFrame,
-    small: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    how: str = "inner",
-    buckets: int = 32,
-    min_hot_rows: int = 100_000,
-    max_hot_keys: int = 1_000,
+    large: DataFrame, small: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner", rows_per_task: int | None = None
 ) -> DataFrame:
-    """``large.join(small, key, how)`` with the hot keys of ``large`` split over ``buckets`` tasks.
+    """``large.join(small, key, how)`` with each hot key of ``large`` split over several tasks.
 
     ``spread_by`` names columns of ``large`` that vary within a hot key (for
     example the answer id). ``how`` is one the small side can be copied for:
@@ -53,13 +46,10 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join cannot copy the small side for a {how!r} join")
-    hot = F.broadcast(hot_keys(large, key, min_hot_rows, max_hot_keys))
-    large_salted = large.join(hot, key, "left").withColumn(
-        _SALT,
-        F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
-    ).drop(_HOT)
-    small_salted = small.join(hot, key, "left").withColumn(
-        _SALT,
-        F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop(_HOT)
+    hot = F.broadcast(hot_keys(large, key, rows_per_task))
+    splits = F.coalesce(F.col(_SPLITS), F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), splits).cast("int")
+    large_salted = large.join(hot, key, "left").withColumn(_SALT, salt).drop(_SPLITS)
+    copies = F.explode(F.sequence(F.lit(0), splits - 1))
+    small_salted = small.join(hot, key, "left").withColumn(_SALT, copies).drop(_SPLITS)
     return large_salted.join(small_salted, [key, _SALT], how).drop(_SALT)

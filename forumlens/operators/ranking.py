@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sorted_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """A total order on ``keys`` (ascending), range-partitioned across tasks rather than gathered."""
-    return df.orderBy(*keys)
-
-
 def top_k_with_ties(df: DataFrame, value_col: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows of ``df`` whose competition rank by ``value_col`` (descending) is at most ``k``.
 

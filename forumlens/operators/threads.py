@@ -204,7 +204,7 @@ def question_thread_chunks(posts: DataFrame, max_answers: int = 10_000) -> DataF
     sizes = answers.groupBy("question_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(max_answers)).cast("int").alias("n_chunks")
     )
-    chunked = answers.join(sizes, "question_id").select(
+    chunked = salted_join(answers, sizes, "question_id", ["answer_id"]).select(
         "question_id",
         F.pmod(F.xxhash64("answer_id", "creation_date"), F.col("n_chunks")).cast("int").alias("chunk"),
         F.struct("answer_id", "creation_date").alias("answer"),

@@ -67,15 +67,13 @@ WHERE rank <= {{k}} ORDER BY rank, post_id
 
 def top_upvoted_questions(posts: DataFrame, votes: DataFrame, k: int = 50) -> DataFrame:
     """The k questions with the most upvotes, with title and tags, ties at the cut kept."""
-    questions = (
-        posts.where(F.col("post_type_id") == 1)
-        .select("post_id", "title", "tags")
-        .dropDuplicates(["post_id"])
-    )
-    voted = upvotes_per_post(votes).join(questions, "post_id")
+    questions = posts.where(F.col("post_type_id") == 1)
+    ids = questions.select("post_id").distinct()
+    winners = top_k_with_ties(upvotes_per_post(votes).join(ids, "post_id"), "upvotes", k)
+    # Titles and tags are fetched for the winners only.
+    described = questions.select("post_id", "title", "tags").join(winners, "post_id").dropDuplicates(["post_id"])
     return (
-        top_k_with_ties(voted, "upvotes", k)
-        .select("rank", F.col("post_id").alias("question_id"), "upvotes", "title", "tags")
+        described.select("rank", F.col("post_id").alias("question_id"), "upvotes", "title", "tags")
         .orderBy("rank", "question_id")
     )
 

@@ -30,6 +30,7 @@ from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import read_votes
 
 COUNTS_SCHEMA = "post_id long, upvotes long"
+TABLE_SCHEMA = f"{COUNTS_SCHEMA}, bucket int"
 DEFAULT_BUCKETS = 64
 
 
@@ -37,15 +38,14 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
 
 
-def _markers(spark: SparkSession, folder: str) -> set[str]:
-    """Batch ids recorded under ``folder`` (a short list: one row per batch)."""
+def _is_marked(spark: SparkSession, folder: str, batch_id: str) -> bool:
+    """Whether ``batch_id`` is recorded under ``folder``; only its own marker is looked up."""
     try:
-        rows = spark.read.schema("batch string").json(folder).collect()
+        return not spark.read.schema("batch string").json(f"{folder}/batch={batch_id}").isEmpty()
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return set()
+            return False
         raise
-    return {r["batch"] for r in rows}
 
 
 def _mark(spark: SparkSession, folder: str, batch_id: str) -> None:
@@ -54,13 +54,13 @@ def _mark(spark: SparkSession, folder: str, batch_id: str) -> None:
     )
 
 
-def applied_batches(spark: SparkSession, store: str) -> set[str]:
-    return _markers(spark, f"{store}/_committed")
+def is_applied(spark: SparkSession, store: str, batch_id: str) -> bool:
+    return _is_marked(spark, f"{store}/_committed", batch_id)
 
 
 def _table(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        return spark.read.schema("post_id long, upvotes long, bucket int").parquet(f"{store}/counts")
+        return spark.read.schema(TABLE_SCHEMA).parquet(f"{store}/counts")
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             return None
@@ -78,7 +78,7 @@ def read_counts(spark: SparkSession, store: str) -> DataFrame:
 def stage_votes_batch(spark: SparkSession, store: str, votes: DataFrame, batch_id: str, buckets: int = DEFAULT_BUCKETS) -> str:
     """Steps 1-2: write the merged rows of the touched buckets; returns the staging folder."""
     staging = f"{store}/_staging/batch={batch_id}"
-    if batch_id in _markers(spark, f"{store}/_staged"):
+    if _is_marked(spark, f"{store}/_staged", batch_id):
         return staging
     delta = upvotes_per_post(votes).withColumn("bucket", _bucket(buckets))
     table = _table(spark, store)
@@ -104,12 +104,12 @@ def apply_votes_batch(
 
     The broadcast list of touched buckets has at most ``buckets`` rows.
     """
-    if batch_id in applied_batches(spark, store):
+    if is_applied(spark, store, batch_id):
         return False
     staging = stage_votes_batch(spark, store, votes, batch_id, buckets)
     (
-        spark.read.parquet(staging)
-        .select("post_id", "upvotes", "bucket")
+        spark.read.schema(TABLE_SCHEMA)
+        .parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

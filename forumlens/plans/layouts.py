@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumlens.functions import require_year
 from forumlens.operators.posts import enriched_columns
 from forumlens.operators.tags import tag_month_posts
-from forumlens.operators.threads import flatten_threads, question_threads
+from forumlens.operators.threads import flatten_threads, question_thread_chunks
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import read_posts
 from forumlens.sources.text_results import read_results, write_results
@@ -16,24 +16,23 @@ from forumlens.sources.text_results import read_results, write_results
 ENRICHED_COLUMNS = ("post_id", "post_type_id", "parent_id", "title", "created", "year", "month", "tag_list")
 
 
-def write_posts_enriched(posts: DataFrame, path: str, files_per_month: int = 8) -> None:
+ENRICHED_SCHEMA = (
+    "post_id long, post_type_id int, parent_id long, title string, created timestamp, year int, month int, tag_list array<string>"
+)
+
+
+def write_posts_enriched(posts: DataFrame, path: str) -> None:
     """Write the enriched posts table partitioned by year and month.
 
-    Posts with invalid dates land in the null partition. Each month is spread
-    over up to ``files_per_month`` files by a hash of the post id, so a busy
-    month (or the invalid-date partition) is not written by a single task. A
-    rerun replaces the whole table, not only the partitions it touches.
+    Posts with invalid dates land in the null partition. Copies of a post are
+    removed first; then Spark rebalances the rows by month, so that the number
+    of files, and of tasks that write them, follows each month's size. A rerun
+    replaces the whole table, not only the partitions it touches.
     """
-    # One shuffle does both jobs: copies of a post are identical, so they meet
-    # in the same (year, month, spread) partition, where the de-duplication
-    # needs no further exchange.
-    spread = F.pmod(F.xxhash64("post_id"), F.lit(files_per_month)).alias("_spread")
     (
         enriched_columns(posts)
-        .withColumn("_spread", spread)
-        .repartition("year", "month", "_spread")
-        .dropDuplicates(["year", "month", "_spread", "post_id"])
-        .drop("_spread")
+        .dropDuplicates(["post_id"])
+        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year", "month")
@@ -42,9 +41,7 @@ def write_posts_enriched(posts: DataFrame, path: str, files_per_month: int = 8)
 
 
 def read_posts_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        *[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in ENRICHED_COLUMNS]
-    )
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def tag_series(counts: DataFrame, partitions: int) -> DataFrame:
@@ -87,7 +84,7 @@ def reload_tag_month_results_job(spark: SparkSession, tables_dir: str, year=2014
 
 
 def flatten_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and save question threads, then unnest the saved table."""
+    """Build and save question threads in chunks, then unnest the saved table."""
     out = fresh_dir(spark, "threads")
-    question_threads(read_posts(spark, tables_dir)).write.mode("errorifexists").parquet(out)
+    question_thread_chunks(read_posts(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return flatten_threads(spark.read.parquet(out))

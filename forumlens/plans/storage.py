@@ -1,20 +1,19 @@
 """Where jobs put intermediate tables: the session's shared checkpoint folder.
 
-On a cluster ``spark.checkpoint.dir`` names a folder every executor reaches
-(HDFS, an object store), and jobs refuse to run without it. Only a local-mode
-session, where one machine is the whole cluster, gets a temporary folder.
+``spark.checkpoint.dir`` names a folder that every executor reaches (HDFS, an
+object store). A session that names none uses a folder in its warehouse, which
+all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session names none."""
+    """The session's checkpoint folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -23,13 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        # Single-machine sessions (tests, notebooks): the machine is the cluster.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-    )
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

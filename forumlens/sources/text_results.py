@@ -10,13 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _unescaped(key: Column) -> Column:
+    """Undo the escapes: backslashes of pairs step aside first, so that none starts another escape."""
+    key = F.replace(key, F.lit("\\\\"), F.lit("\x00"))
+    for plain, escaped in _ESCAPES[1:]:
+        key = F.replace(key, F.lit(escaped), F.lit(plain))
+    return F.replace(key, F.lit("\x00"), F.lit("\\"))
+
+
 def result_lines(df: DataFrame, key_cols: Sequence[str], value_col: str) -> DataFrame:
-    """One ``value`` string column holding ``key1_key2<TAB>value`` per row, order kept."""
+    """One ``value`` string column holding ``key1_key2<TAB>value`` per row, order kept.
+
+    A line break inside a key is written as ``\\n`` or ``\\r``, a backslash as two.
+    """
     key = F.concat_ws("_", *[F.col(c).cast("string") for c in key_cols])
+    for plain, escaped in _ESCAPES:
+        key = F.replace(key, F.lit(plain), F.lit(escaped))
     return df.select(F.concat_ws("\t", key, F.col(value_col).cast("string")).alias("value"))
 
 
@@ -38,7 +54,7 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path)
     shaped = lines.where(F.col("value").rlike(_RESULT_LINE))
     parsed = shaped.select(
-        F.regexp_extract("value", _RESULT_LINE, 1).alias("name"),
+        _unescaped(F.regexp_extract("value", _RESULT_LINE, 1)).alias("name"),
         F.regexp_extract("value", _RESULT_LINE, 2).try_cast("int").alias("suffix"),
         F.regexp_extract("value", _RESULT_LINE, 3).try_cast("long").alias("n"),
     )

@@ -61,12 +61,12 @@ def start_raw_export_ingest(
 
 
 def read_entities(spark: SparkSession, output: str) -> DataFrame:
-    written = spark.read.parquet(output).where(F.col("kind").isin(*D.ENTITY_KINDS))
+    written = spark.read.schema(D.SPLIT_SCHEMA).parquet(output).where(F.col("kind").isin(*D.ENTITY_KINDS))
     return written.select(*[dst for dst, _ in D.ENTITY_COLUMNS], "src_file", "line_no")
 
 
 def read_ingest_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    written = spark.read.parquet(output).where(F.col("kind") == D.QUARANTINE)
+    written = spark.read.schema(D.SPLIT_SCHEMA).parquet(output).where(F.col("kind") == D.QUARANTINE)
     return written.select("src_file", "line_no", "line", "reason")
 
 

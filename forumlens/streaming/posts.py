@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from forumlens.functions import export_month, export_year, is_valid_export_time, tag_array, written_month, written_year
 from forumlens.plans.storage import fresh_dir
@@ -53,96 +50,41 @@ def compact_tag_month_posts(spark: SparkSession, output: str):
     return compact(spark, output, lambda changes: latest_per_key(changes, ["tag", "year", "month"], ["n_posts"]))
 
 
-MATCH_OUTPUT = "tag string, year int, month int, n_answers long"
-MATCH_STATE = "tags array<string>, tag_rows array<long>, months array<int>, answer_rows array<long>"
-
-
-def question_matcher():
-    """The per-question state function, built in a closure so Spark ships it by value.
-
-    Per question id, fold new tag rows and answer months into the state and
-    emit count increments. With T the tag counts and A the answer counts per
-    month, the triples grow by (T + dT) x (A + dA) - T x A =
-    dT x A + T x dA + dT x dA, whatever order questions and answers arrive in.
-    """
-
-    def match(key, batches, state):
-        if state.exists:
-            tags, tag_rows, months, answer_rows = state.get
-            tag_count = Counter(dict(zip(tags, tag_rows)))
-            month_count = Counter(dict(zip(months, answer_rows)))
-        else:
-            tag_count, month_count = Counter(), Counter()
-        new_tags, new_months = Counter(), Counter()
-        for batch in batches:
-            question_rows = batch[batch["kind"] == "q"]
-            answer_rows_batch = batch[batch["kind"] == "a"]
-            new_tags.update(question_rows["tag"].value_counts().to_dict())
-            new_months.update(answer_rows_batch["year_month"].astype("int64").value_counts().to_dict())
-        increments = Counter()
-        for tag, dn in new_tags.items():
-            for ym, n in month_count.items():
-                increments[(tag, ym)] += dn * n
-        for tag, n in tag_count.items():
-            for ym, dm in new_months.items():
-                increments[(tag, ym)] += n * dm
-        for tag, dn in new_tags.items():
-            for ym, dm in new_months.items():
-                increments[(tag, ym)] += dn * dm
-        tag_count.update(new_tags)
-        month_count.update(new_months)
-        state.update(
-            (
-                list(tag_count.keys()),
-                [int(v) for v in tag_count.values()],
-                [int(k) for k in month_count.keys()],
-                [int(v) for v in month_count.values()],
-            )
-        )
-        yield pd.DataFrame(
-            {
-                "tag": [t for t, _ in increments],
-                "year": [int(ym) // 100 for _, ym in increments],
-                "month": [int(ym) % 100 for _, ym in increments],
-                "n_answers": [int(v) for v in increments.values()],
-            },
-            columns=["tag", "year", "month", "n_answers"],
-        )
-
-    return match
+TAGS_SCHEMA = "question_id long, tag string, n long, batch_id int"
+ANSWERS_SCHEMA = "question_id long, year int, month int, n long, batch_id int"
 
 
 def start_tag_month_answers(posts: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep answers per (question tag, answer year, answer month) current, in any arrival order.
 
-    Each question id keeps its tag counts and its answers' month counts in
-    state, so an answer that arrives before its question is counted when the
-    question comes. Each batch writes the increments it produced.
+    Each batch counts its tags and its answers per question and stores both
+    counts. What it adds to the totals are its tags times all answers so far,
+    its own included, and its answers times the tags of earlier batches. A
+    replayed batch replaces what it stored before and only looks at earlier ones.
     """
-    is_question = (F.col("post_type_id") == 1) & F.col("post_id").isNotNull() & (F.length("tags") > 0)
-    is_answer = (F.col("post_type_id") == 2) & F.col("parent_id").isNotNull() & is_valid_export_time("creation_date")
-    entry = "struct<kind:string,tag:string,year_month:int>"
-    year_month = export_year("creation_date") * 100 + export_month("creation_date")
-    entries = F.when(
-        is_question,
-        F.transform(tag_array("tags"), lambda t: F.struct(F.lit("q").alias("kind"), t.alias("tag"), F.lit(None).cast("int").alias("year_month"))),
-    ).when(
-        is_answer,
-        F.array(F.struct(F.lit("a").alias("kind"), F.lit(None).cast("string").alias("tag"), year_month.alias("year_month"))),
-    )
-    rows = posts.select(
-        F.when(is_question, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_id"),
-        F.explode(entries.cast(f"array<{entry}>")).alias("e"),
-    ).select("question_id", "e.kind", "e.tag", "e.year_month")
-    increments = rows.groupBy("question_id").applyInPandasWithState(
-        question_matcher(), MATCH_OUTPUT, MATCH_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("tag", "year", "month").agg(F.sum("n_answers").cast("long").alias("n_answers"))
-        batch_writer(output)(summed, batch_id)
-
-    return start(increments.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+        spark = batch.sparkSession
+        is_question = (F.col("post_type_id") == 1) & F.col("post_id").isNotNull() & F.col("tags").isNotNull()
+        is_answer = (F.col("post_type_id") == 2) & F.col("parent_id").isNotNull() & is_valid_export_time("creation_date")
+        tags = batch.where(is_question).select(F.col("post_id").alias("question_id"), F.explode(tag_array("tags")).alias("tag"))
+        answers = batch.where(is_answer).select(
+            F.col("parent_id").alias("question_id"), export_year("creation_date").alias("year"), export_month("creation_date").alias("month")
+        )
+        stored = {}
+        for name, rows, schema in (("_tags", tags, TAGS_SCHEMA), ("_answers", answers, ANSWERS_SCHEMA)):
+            counts = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+            batch_writer(f"{output}/{name}")(counts, batch_id)
+            stored[name] = spark.read.schema(schema).parquet(f"{output}/{name}")
+        new, upto, before = F.col("batch_id") == batch_id, F.col("batch_id") <= batch_id, F.col("batch_id") < batch_id
+        pairs = [(stored["_tags"].where(new), stored["_answers"].where(upto)), (stored["_tags"].where(before), stored["_answers"].where(new))]
+        added = [
+            t.select("question_id", "tag", F.col("n").alias("tag_rows")).join(a.drop("batch_id"), "question_id") for t, a in pairs
+        ]
+        increments = added[0].unionByName(added[1]).groupBy("tag", "year", "month")
+        batch_writer(output)(increments.agg(F.sum(F.col("tag_rows") * F.col("n")).cast("long").alias("n_answers")), batch_id)
+
+    return start(posts.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_tag_month_answers(spark: SparkSession, output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumlens.operators.votes import upvote_votes
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import table_path
-from forumlens.streaming.runner import batch_writer, compact, finish, latest_per_key, read_changes, read_table_stream, start
+from forumlens.streaming.runner import batch_writer, compact, finish, latest_per_key, read_changes, read_table_stream, start, summed_per_key
 
 
 def start_upvote_counts(votes: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -28,29 +28,20 @@ def read_upvote_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest_per_key(read_changes(spark, output), ["post_id"], ["upvotes"])
 
 
-# Votes arrive up to this long after votes cast later; windows stay open that long.
-DAILY_LATENESS = "20 days"
+def start_daily_upvotes(votes: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upvotes per (UTC day, post), however late a vote arrives.
 
+    Each batch is counted by itself and readers add the batches up, so the
+    stream keeps no state that could expire. A replayed batch replaces its own
+    counts.
+    """
 
-def start_daily_upvotes(
-    votes: DataFrame, output: str, checkpoint: str, lateness: str = DAILY_LATENESS, trigger: dict | None = None
-) -> StreamingQuery:
-    """Upvotes per (UTC day, post), kept while the day is within the lateness bound.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.window("creation_date", "1 day").alias("day")
+        per_post = batch.groupBy(day, "post_id").agg(F.count(F.lit(1)).alias("n"))
+        batch_writer(output)(per_post.select(F.col("day.start").alias("day_start"), "post_id", "n"), batch_id)
 
-    The watermark trails the latest vote time by ``lateness``; a day's state
-    is dropped only once the watermark passes the day's end, so a vote at
-    most ``lateness`` behind any earlier-arriving vote still finds its day.
-    Per-post counts keep ``n_posts`` exact without a distinct aggregate.
-    """
-    per_post = (
-        upvote_votes(votes)
-        .withWatermark("creation_date", lateness)
-        .groupBy(F.window("creation_date", "1 day").alias("day"), "post_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("day.start").alias("day_start"), "post_id", "n")
-    )
-    writer = per_post.writeStream.outputMode("update").foreachBatch(batch_writer(output))
-    return start(writer, checkpoint, trigger)
+    return start(upvote_votes(votes).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def compact_upvote_counts(spark: SparkSession, output: str):
@@ -59,12 +50,12 @@ def compact_upvote_counts(spark: SparkSession, output: str):
 
 
 def compact_daily_upvotes(spark: SparkSession, output: str):
-    return compact(spark, output, lambda changes: latest_per_key(changes, ["day_start", "post_id"], ["n"]))
+    return compact(spark, output, lambda changes: summed_per_key(changes, ["day_start", "post_id"], "n"))
 
 
 def read_daily_upvotes(spark: SparkSession, output: str) -> DataFrame:
     """``day_start, n_upvotes, n_posts`` from the per-(day, post) totals."""
-    per_post = latest_per_key(read_changes(spark, output), ["day_start", "post_id"], ["n"])
+    per_post = summed_per_key(read_changes(spark, output), ["day_start", "post_id"], "n")
     return per_post.groupBy("day_start").agg(
         F.sum("n").cast("long").alias("n_upvotes"), F.count(F.lit(1)).alias("n_posts")
     )

@@ -172,11 +172,11 @@ def test_salted_join_equals_plain_join(spark, posts, dirty):
     hot = [(1000 + i, 2, 3, "2014-05-01T00:00:00.000", None, None, None) for i in range(300)]
     both = posts.unionByName(dirty).unionByName(spark.createDataFrame(hot, posts.schema))
     plain = TH.answers_by_question(both).join(P.question_tag_rows(both), "question_id")
-    salted = TH.answer_tags(both, buckets=7, min_hot_rows=50, max_hot_keys=2)
+    salted = TH.answer_tags(both, rows_per_task=50)
     assert bag(salted) == bag(plain.select("question_id", "answer_id", "tag", "creation_date"))
     assert len(bag(salted)) == 2 * 300 + len(bag(TH.answer_tags(posts.unionByName(dirty))))
-    assert bag(TH.orphan_answers(both, min_hot_rows=1, max_hot_keys=5)) == bag(TH.orphan_answers(both))
-    anti = salted_join(TH.answers_by_question(both), P.tagged_questions(both), "question_id", ["answer_id"], "left_anti", buckets=5, min_hot_rows=10)
+    assert bag(TH.orphan_answers(both, rows_per_task=1)) == bag(TH.orphan_answers(both))
+    anti = salted_join(TH.answers_by_question(both), P.tagged_questions(both), "question_id", ["answer_id"], "left_anti", rows_per_task=10)
     assert bag(anti) == bag(TH.answers_by_question(both).join(P.tagged_questions(both), "question_id", "left_anti"))
 
 
