@@ -72,6 +72,15 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _by_bucket(buckets: np.ndarray, weights) -> np.ndarray:
+    """Sum ``weights(slice)`` by bucket, a slice at a time to keep temporary arrays small."""
+    total = np.zeros(BUCKETS)
+    for at in range(0, len(buckets), PIECE_BYTES):
+        part = slice(at, at + PIECE_BYTES)
+        total += np.bincount(buckets[part], weights(part), minlength=BUCKETS)
+    return total
+
+
 def train(labels: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], seed: int = 5) -> tuple[np.ndarray, float]:
     """Fit embeddings and softmax; returns the weight that each bucket adds to the log-odds, and their offset."""
     rng = np.random.default_rng(seed)
@@ -84,9 +93,9 @@ def train(labels: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], seed: i
     starts = np.concatenate([[0], np.cumsum([len(b) for b, _ in bags])[:-1]])
     buckets, shares = np.concatenate([b for b, _ in bags]), np.concatenate([s for _, s in bags])
     # Frequent n-grams have large shares; scaling by the root of their mean share lets rarer ones learn as fast.
-    mean = np.bincount(buckets, shares, minlength=BUCKETS) / len(bags)
-    scale = 1 / np.sqrt(np.maximum(mean, 1e-4))
-    shares = (shares * scale[buckets]).astype(np.float32)
+    mean = _by_bucket(buckets, lambda part: shares[part]) / len(bags)
+    scale = (1 / np.sqrt(np.maximum(mean, 1e-4))).astype(np.float32)
+    shares = shares * scale[buckets]
 
     embedding = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
@@ -96,7 +105,7 @@ def train(labels: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], seed: i
         toward = softmax[:, 1] - softmax[:, 0]
         odds = np.add.reduceat(shares * (embedding @ toward)[buckets], starts) + bias[1] - bias[0]
         error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels) / len(labels)
-        pull = np.bincount(buckets, shares * error[rows], minlength=BUCKETS).astype(np.float32)
+        pull = _by_bucket(buckets, lambda part: shares[part] * error[rows[part]]).astype(np.float32)
         down = embedding.T @ pull
         gradients = (
             np.outer(pull, toward) + DECAY * embedding,
@@ -131,7 +140,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     table = labelled.mapInArrow(_bags, "toxic int, buckets binary, shares binary").toArrow()
     bags = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for b, s in zip(table["buckets"].to_pylist(), table["shares"].to_pylist())]
     order = sorted(range(len(bags)), key=lambda i: (len(bags[i][0]), table["buckets"][i].as_py()))  # whatever order the tasks end in
-    model = spark.sparkContext.broadcast(train(np.array(table["toxic"].to_pylist(), dtype=float)[order], [bags[i] for i in order]))
+    toxic, bags = np.array(table["toxic"].to_pylist(), dtype=float)[order], [bags[i] for i in order]
+    del table
+    model = spark.sparkContext.broadcast(train(toxic, bags))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, offset = model.value
