@@ -9,24 +9,26 @@ overlap.
 
 1. Documents with equal sets form a class; only its smallest id goes on, so
    thousands of copies cost no more than one.
-2. Registers are banded. In every bucket of equal bands, each member is paired
-   with the smallest one: a bucket of k members gives k - 1 pairs, not k * k.
-3. The likelihood of a pair's registers, given both set sizes, estimates the
+2. Registers are banded. Documents in a bucket of equal bands may be linked.
+3. Members of a bucket meet a centre, never all the others. First each document
+   meets a single one, the smallest id it shares any bucket with. Buckets that
+   still span several components then meet their smallest member, and those left
+   after that a few members drawn at random, again and again until new draws
+   find no link; only members of another component take part. The draws differ
+   from bucket to bucket, and linked documents share ten buckets on average.
+4. The likelihood of a pair's registers, given both set sizes, estimates the
    overlap and clears hopeless pairs; the others are confirmed on full sets.
-4. Confirmed links form components. In buckets that still span several, each
-   member also meets a few more members drawn at random, if of another
-   component. The draws differ from bucket to bucket, and linked documents share
-   ten buckets on average, so a link that matters is all but sure to be tested.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.shingles import mix, shingle_set, word_hashes
@@ -38,7 +40,8 @@ SIMILARITY = 75  # percent of the union that two sets must share
 REGISTERS = 128
 BAND = 4  # registers to a band: a pair at the limit misses all 32 bands five times in a million
 BASE, RATE, LEVELS = 1.001, 20.0, 2**16 - 2
-CENTRES = 6  # members of a bucket that all the others meet, if the first star leaves it in pieces
+CENTRES = 6  # members drawn from a bucket that is still in pieces after meeting its smallest member
+FILTER_BITS = 1 << 26  # size of the broadcast bitmap of candidate ids: 8 MB, however many there are
 ESTIMATE_SLACK = 0.19  # five standard deviations of the estimate at the limit
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -117,21 +120,58 @@ def _saved(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, work: str) -> DataFrame:
+def _possible(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not in ``ids``, dropped before any shuffle.
+
+    A bitmap of hashed ids of fixed size is broadcast. Some other rows pass it,
+    so an exact join must follow.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    hashed = ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    bitmap = hashed.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "part")
+    return found.where(F.getbit(byte, bit.bitwiseAND(7)) == 1).select(*rows.columns)
+
+
+def _links(pairs: DataFrame, candidates: DataFrame, work: str) -> DataFrame:
     """The pairs ``a, b`` that are linked, out of candidate pairs."""
     side = {
-        s: sketches.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"registers_{s}"))
+        s: candidates.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"registers_{s}"))
         for s in "ab"
     }
-    sized = pairs.join(side["a"], "a").join(side["b"], "b")
-    sized = sized.where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
-    likely = _saved(sized.mapInArrow(_likely, "a long, b long"), f"{work}-likely")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _saved(docs.join(wanted, "doc_id", "left_semi"), f"{work}-texts")
-    both = likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    return _saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long"), f"{work}-links")
+    text = {s: candidates.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"}
+    sketched = pairs.join(side["a"], "a").join(side["b"], "b")
+    likely = _saved(sketched.mapInArrow(_likely, "a long, b long"), f"{work}-likely")
+    both = likely.join(text["a"], "a").join(text["b"], "b").select("a", "b", "text_a", "text_b")
+    return _saved(both.mapInArrow(_confirmed, "a long, b long"), f"{work}-links")
+
+
+def _pairs_across(members: DataFrame, found: DataFrame, draws: list[Column], one_each: bool) -> DataFrame:
+    """Pairs ``a, b`` of a bucket's members with its centres, the least members by ``draws``.
+
+    Both are of different components, and their set sizes allow a link. With
+    ``one_each``, a member only meets the smallest of its centres.
+    """
+    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("band", "doc_id", "n_shingles", "component")
+    one = ("doc_id", "n_shingles", "component")
+    least = [F.min(F.struct(draw.alias("order"), *one)).alias(f"c{k}") for k, draw in enumerate(draws)]
+    spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *least).where("low != high")
+    centres = F.array_distinct(F.array(*[F.struct(*[f"c{k}.{name}" for name in one]) for k in range(len(draws))]))
+    across = placed.join(spans.select("band", F.explode(centres).alias("c")), "band").where("component != c.component")
+    sizes = ("n_shingles", "c.n_shingles")
+    across = across.where(100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))
+    if one_each:
+        across = across.groupBy("doc_id").agg(F.min("c").alias("c"))
+    return across.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b")).distinct()
+
+
+def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found(node, component)`` with the components that ``links`` connect made one."""
+    joined = links.join(found.toDF("a", "u"), "a").join(found.toDF("b", "v"), "b").select("u", "v")
+    merged = connected_components(found.select(F.col("component").alias("node")).distinct(), joined)
+    return found.join(merged.toDF("component", "top"), "component").select("node", F.col("top").alias("component"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -153,32 +193,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     least = filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("r"))
     classes = _saved(least.select("digest", "r.*"), f"{work}/classes")
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", 2 * BAND * k + 1, 2 * BAND)) for k in range(REGISTERS // BAND)])
-    buckets = classes.select("doc_id", F.explode(bands).alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = _saved(buckets.join(shared.select("band", "a"), "band"), f"{work}/members")
-
-    stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _links(stars, classes, docs, f"{work}/stars")
-    nodes = classes.select(F.col("doc_id").alias("node"))
-    found = _saved(connected_components(nodes, links.toDF("u", "v")), f"{work}/components")
-
-    # Buckets whose members are not yet all connected: more stars, between components.
-    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("band", "doc_id", "component")
-    draws = [
-        F.min(F.struct(F.xxhash64(F.lit(k), "band", "doc_id"), "doc_id", "component")).alias(f"c{k}") for k in range(CENTRES)
-    ]
-    spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *draws).where("low != high")
-    centres = spans.select("band", F.explode(F.array_distinct(F.array(*[F.struct(f"c{k}.doc_id", f"c{k}.component") for k in range(CENTRES)]))).alias("c"))
-    across = placed.join(centres, "band").where("component != c.component")
-    across = across.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b")).distinct()
-    more = _links(across, classes, docs, f"{work}/across")
-    if not more.isEmpty():
-        component = found.select("node", "component")
-        joined = more.join(component.toDF("a", "u"), "a").join(component.toDF("b", "v"), "b").select("u", "v")
-        merged = connected_components(found.select(F.col("component").alias("node")).distinct(), joined)
-        found = found.join(merged.toDF("component", "top"), "component").select("node", F.col("top").alias("component"))
-
-    of_class = classes.select("digest", F.col("doc_id").alias("node")).join(found, "node").select("digest", "component")
+    buckets = classes.select("doc_id", "n_shingles", F.explode(bands).alias("band"))
+    shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    members = _saved(buckets.join(shared, "band"), f"{work}/members")
+
+    # What the comparisons need of every document that shares a bucket.
+    wanted = members.select("doc_id").distinct()
+    sketched = _possible(classes.select("doc_id", "n_shingles", "registers"), wanted)
+    candidates = _possible(docs, wanted).join(sketched, "doc_id").join(wanted, "doc_id", "left_semi")
+    candidates = _saved(candidates, f"{work}/candidates")
+
+    found = wanted.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    for turn in itertools.count():
+        if turn < 2:
+            draws = [F.col("doc_id")]
+        else:
+            draws = [F.xxhash64(F.lit(turn), F.lit(k), "band", "doc_id") for k in range(CENTRES)]
+        links = _links(_pairs_across(members, found, draws, turn == 0), candidates, f"{work}/turn-{turn}")
+        if not links.isEmpty():
+            found = _saved(_merged(found, links), f"{work}/components-{turn}")
+        elif turn >= 2:
+            break
+
+    of_class = classes.select("digest", F.col("doc_id").alias("node")).join(found, "node", "left")
+    of_class = of_class.select("digest", F.coalesce("component", "node").alias("component"))
     labelled = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
     return labelled.join(of_class, "digest", "left").select(
         "doc_id",
