@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
-    if len(_powers.get("up", ())) < n:
+    if not _powers or len(_powers["up"]) < n:
         size = max(n, PIECE_BYTES + 1)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(size, base, dtype=np.uint64)

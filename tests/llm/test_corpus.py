@@ -168,3 +168,16 @@ def test_secret_scan(documents):
     texts = [f'call it with token = "{key}" now', f"see commit {key} for this", None, "", "plain words and internationalisation 2014-05-01"]
     got = secret_scan.scan_secrets(documents(texts)).collect()
     assert [(r.doc_id, r.start, r.length, r.masked) for r in got] == [(0, 22, 40, key[:4] + "…")]
+
+
+def test_near_duplicates_of_an_empty_table_and_with_extra_columns(spark):
+    from forumlens.llm.near_duplicates import near_duplicates, without_near_duplicates
+
+    schema = "doc_id long, text string, component long, part string"
+    assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
+    # Texts made up for the test: two that share most shingles, one without words, one null.
+    words = " ".join(f"word{i}" for i in range(60))
+    rows = [(4, words, 1, "x"), (2, words + " more", 2, "y"), (7, " \n", 3, None), (9, None, None, "z")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, schema))
+    assert kept.columns == ["doc_id", "text", "component", "part"]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 7, 9]
