@@ -10,25 +10,25 @@ overlap.
 1. Documents with equal sets form a class; only its smallest id goes on, so
    thousands of copies cost no more than one.
 2. Registers are banded. Documents in a bucket of equal bands may be linked.
-3. Members of a bucket meet a centre, never all the others. First each document
-   meets a single one, the smallest id it shares any bucket with. Buckets that
-   still span several components then meet their smallest member, and those left
-   after that a few members drawn at random, again and again until new draws
-   find no link; only members of another component take part. The draws differ
-   from bucket to bucket, and linked documents share ten buckets on average.
-4. The likelihood of a pair's registers, given both set sizes, estimates the
-   overlap and clears hopeless pairs; the others are confirmed on full sets.
+3. Most links are found through centres. First each document meets a single
+   one, the smallest id it shares any bucket with. Members of buckets that still
+   span several components then meet the smallest of their bucket. The likelihood
+   of a pair's registers, given both set sizes, estimates the overlap and clears
+   hopeless pairs; the others are confirmed on full sets.
+4. In buckets that span several components even then, all members of different
+   components are compared on full sets. Blocks of members meet block by block,
+   and matrix products count what their sets share, so the rows that move grow
+   with the number of blocks, not of pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.shingles import mix, shingle_set, word_hashes
@@ -40,7 +40,9 @@ SIMILARITY = 75  # percent of the union that two sets must share
 REGISTERS = 128
 BAND = 4  # registers to a band: a pair at the limit misses all 32 bands five times in a million
 BASE, RATE, LEVELS = 1.001, 20.0, 2**16 - 2
-CENTRES = 6  # members drawn from a bucket that is still in pieces after meeting its smallest member
+BLOCK = 1 << 19  # shingles to a block of members, each member counting ROW more: 2,048 members at most, give or take
+ROW = 256
+COLUMNS = 4096  # shingles to a matrix product
 FILTER_BITS = 1 << 26  # size of the broadcast bitmap of candidate ids: 8 MB, however many there are
 ESTIMATE_SLACK = 0.19  # five standard deviations of the estimate at the limit
 
@@ -148,18 +150,16 @@ def _links(pairs: DataFrame, candidates: DataFrame, work: str) -> DataFrame:
     return _saved(both.mapInArrow(_confirmed, "a long, b long"), f"{work}-links")
 
 
-def _pairs_across(members: DataFrame, found: DataFrame, draws: list[Column], one_each: bool) -> DataFrame:
-    """Pairs ``a, b`` of a bucket's members with its centres, the least members by ``draws``.
+def _pairs_across(members: DataFrame, found: DataFrame, one_each: bool) -> DataFrame:
+    """Pairs ``a, b`` of a bucket's members with its centre, the smallest of them.
 
     Both are of different components, and their set sizes allow a link. With
     ``one_each``, a member only meets the smallest of its centres.
     """
-    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("band", "doc_id", "n_shingles", "component")
-    one = ("doc_id", "n_shingles", "component")
-    least = [F.min(F.struct(draw.alias("order"), *one)).alias(f"c{k}") for k, draw in enumerate(draws)]
-    spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *least).where("low != high")
-    centres = F.array_distinct(F.array(*[F.struct(*[f"c{k}.{name}" for name in one]) for k in range(len(draws))]))
-    across = placed.join(spans.select("band", F.explode(centres).alias("c")), "band").where("component != c.component")
+    placed = _placed(members, found)
+    centre = F.min(F.struct("doc_id", "n_shingles", "component")).alias("c")
+    spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre).where("low != high")
+    across = placed.join(spans.select("band", "c"), "band").where("component != c.component")
     sizes = ("n_shingles", "c.n_shingles")
     across = across.where(100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))
     if one_each:
@@ -167,6 +167,95 @@ def _pairs_across(members: DataFrame, found: DataFrame, draws: list[Column], one
     return across.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b")).distinct()
 
 
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    return members.join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("band", "doc_id", "n_shingles", "component")
+
+
+def _blocks(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``band, i, j, left, doc_id, component``: which blocks of a bucket's members meet.
+
+    In each cell ``i, j`` of a bucket, the members on the left meet the others.
+    Those outside the bucket's largest component are once on the left of every
+    ``j``, and all members are once on the right of every ``i``.
+    """
+    placed = _placed(members, found)
+    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("n_shingles") + ROW).alias("size"))
+    spans = parts.groupBy("band").agg(
+        F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts")
+    )
+    # A bucket's smallest member has met all others, so two members have nothing left to compare.
+    spans = spans.where("parts > 1 AND n > 2").select(
+        "band", F.col("main.component").alias("main"), F.ceil((F.col("size") - F.col("main.size")) / BLOCK).alias("n_i"), F.ceil(F.col("size") / BLOCK).alias("n_j")
+    )
+    place = F.xxhash64("doc_id", "band")
+    cells = placed.join(spans, "band").withColumn("own_i", F.pmod(place, "n_i")).withColumn("own_j", F.pmod(place, "n_j"))
+    right = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n_i") - 1), lambda i: F.struct(i.alias("i"), F.col("own_j").alias("j"), F.lit(False).alias("left")))
+    left = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n_j") - 1), lambda j: F.struct(F.col("own_i").alias("i"), j.alias("j"), F.lit(True).alias("left")))
+    both = F.when(F.col("component") == F.col("main"), right).otherwise(F.concat(right, left))
+    return cells.select("band", "doc_id", "component", F.explode(both).alias("cell")).select("band", "cell.*", "doc_id", "component")
+
+
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set on the left shares with each on the right."""
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for at in range(0, len(common), COLUMNS):
+        part = common[at : at + COLUMNS]
+        sides = []
+        for sets in (left, right):
+            owner, hashes = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+            column = np.minimum(np.searchsorted(part, hashes), len(part) - 1)
+            has = part[column] == hashes
+            matrix = np.zeros((len(sets), len(part)), dtype=np.float32)
+            matrix[owner[has], column[has]] = 1
+            sides.append(matrix)
+        shared += sides[0] @ sides[1].T
+    return shared.astype(np.int64)
+
+
+def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Entries of a true-or-false matrix that connect the same rows and columns as all its true ones, without a circle."""
+    new_rows, new_columns, edges = linked.any(axis=1), linked.any(axis=0), []
+    for first in np.flatnonzero(new_rows):
+        waiting = [first] if new_rows[first] else []
+        new_rows[first] = False
+        while waiting:
+            row = waiting.pop()
+            columns = np.flatnonzero(linked[row] & new_columns)
+            new_columns[columns] = False
+            edges.extend((row, c) for c in columns)
+            for c in columns:
+                rows = np.flatnonzero(linked[:, c] & new_rows)
+                new_rows[rows] = False
+                edges.extend((r, c) for r in rows)
+                waiting.extend(rows)
+    return edges
+
+
+def _met(cell: pa.Table) -> pa.Table:
+    """Links ``a, b`` that connect all members of a cell which are linked across its two sides and components."""
+    ids, components, is_left = (cell.column(c).to_numpy() for c in ("doc_id", "component", "left"))
+    a, b = [], []
+    if is_left.any() and not is_left.all():
+        sets = [shingle_set(words) for chunk in cell.column("text").chunks for words in word_hashes(chunk)]
+        left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        shared = shared_shingles([sets[k] for k in left], [sets[k] for k in right])
+        sizes = np.array([len(s) for s in sets])
+        linked = 100 * shared >= SIMILARITY * (sizes[left][:, None] + sizes[right][None, :] - shared)
+        linked &= components[left][:, None] != components[right][None, :]
+        for i, j in _spanning(linked):
+            pair = sorted((int(ids[left[i]]), int(ids[right[j]])))
+            a.append(pair[0])
+            b.append(pair[1])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_left(members: DataFrame, found: DataFrame, candidates: DataFrame, work: str) -> DataFrame:
+    """Links ``a, b`` that connect all components with linked members in a common bucket."""
+    cells = _blocks(members, found).join(candidates.select("doc_id", "text"), "doc_id")
+    return _saved(cells.groupBy("band", "i", "j").applyInArrow(_met, "a long, b long"), f"{work}-links")
+
+
 def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
     """``found(node, component)`` with the components that ``links`` connect made one."""
     joined = links.join(found.toDF("a", "u"), "a").join(found.toDF("b", "v"), "b").select("u", "v")
@@ -204,16 +293,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = _saved(candidates, f"{work}/candidates")
 
     found = wanted.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    for turn in itertools.count():
+    for turn in range(3):
         if turn < 2:
-            draws = [F.col("doc_id")]
+            links = _links(_pairs_across(members, found, turn == 0), candidates, f"{work}/turn-{turn}")
         else:
-            draws = [F.xxhash64(F.lit(turn), F.lit(k), "band", "doc_id") for k in range(CENTRES)]
-        links = _links(_pairs_across(members, found, draws, turn == 0), candidates, f"{work}/turn-{turn}")
+            links = _links_left(members, found, candidates, f"{work}/turn-{turn}")
         if not links.isEmpty():
             found = _saved(_merged(found, links), f"{work}/components-{turn}")
-        elif turn >= 2:
-            break
 
     of_class = classes.select("digest", F.col("doc_id").alias("node")).join(found, "node", "left")
     of_class = of_class.select("digest", F.coalesce("component", "node").alias("component"))

@@ -103,6 +103,37 @@ def test_near_duplicates_equal_brute_force(documents):
     assert sorted(rows(N.near_duplicates(documents(texts)))) == similar_groups(texts)
 
 
+def test_lone_pairs_among_many_texts_just_under_the_limit(documents, monkeypatch):
+    # Texts of one template share 73.9 % at most; only two pairs, which change two shingles less, share 75.4 %.
+    template, texts = [f"w{k}" for k in range(204)], []
+    pairs = {300: 2, 900: 2, 500: 201, 1100: 201}
+    for i in range(1200):
+        text = list(template)
+        for at in (20, 45, 70, 95, 120, pairs.get(i, 150 + 5 * (i % 9))):
+            text[at] = f"own{i}x{at}"
+        texts.append(" ".join(text))
+    monkeypatch.setattr(N, "BLOCK", 1 << 17)  # several blocks to a bucket
+    groups = {r.doc_id: r.component_id for r in N.near_duplicates(documents(texts)).collect()}
+    assert {i: c for i, c in groups.items() if i != c} == {900: 300, 1100: 500}
+
+
+def test_shared_shingles_and_spanning_links(monkeypatch):
+    monkeypatch.setattr(N, "COLUMNS", 7)
+    rng = np.random.default_rng(6)
+    left, right = ([np.unique(rng.integers(0, 60, n).astype(np.uint64)) for n in rng.integers(1, 40, k)] for k in (9, 12))
+    assert N.shared_shingles(left, right).tolist() == [[len(np.intersect1d(a, b)) for b in right] for a in left]
+    for _ in range(50):
+        linked = rng.random((8, 9)) < 0.15
+        groups = []
+        for edges in (np.argwhere(linked).tolist(), N._spanning(linked)):
+            top = list(range(17))
+            for i, j in edges:
+                old, new = top[8 + j], top[i]
+                top = [new if t == old else t for t in top]
+            groups.append({frozenset(k for k in range(17) if top[k] == t) for t in top})
+        assert groups[0] == groups[1]
+
+
 def test_near_duplicates_of_nothing(documents):
     assert rows(N.near_duplicates(documents(["x"]).where("false"))) == []
     assert sorted(rows(N.near_duplicates(documents([None, "", " "])))) == [(0, 0, 0, True), (1, 0, 1, True), (2, 0, 2, True)]
