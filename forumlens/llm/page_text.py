@@ -78,6 +78,62 @@ LABELLED = """
  7 0.0   2 1.0  70 0.0   0 1
  3 0.0  40 0.0  45 0.0   0 1
 22 0.0  25 0.0  28 0.0   0 1
+ 70 0.0   3 1.0   2 1.0  -1 0
+ 95 0.0   4 0.0   0 0.0  -1 0
+140 0.0   2 0.0   3 0.0  -1 0
+260 0.0  90 0.0   4 1.0  -1 0
+ 64 0.1   0 0.0   1 1.0  -1 0
+ 55 0.0   1 0.0  58 0.0  -1 0
+ 82 0.0   3 0.0   2 0.0  -1 0
+180 0.0  75 0.0   0 0.0  -1 0
+ 33 0.0   2 0.0   5 0.0  -1 0
+ 18 0.0  90 0.0  60 0.0  -1 0
+  3 0.0  60 0.0  75 0.0  -1 0
+ 14 0.0   3 0.0   2 1.0  -1 0
+ 28 0.3 110 0.0  35 0.0  -1 0
+  7 0.0   0 0.0  90 0.0  -1 0
+ 42 0.0  38 0.0  41 0.0  -1 0
+110 0.2   6 0.5   9 0.8  -1 0
+ 13 0.0   4 0.0   3 1.0   1 1
+ 90 0.0  70 0.0   0 0.0   1 1
+ 24 0.2   2 0.0   2 0.0   1 1
+  5 0.0  60 0.0   0 0.0   1 1
+ 30 0.0  60 0.0   0 0.0   0 1
+ 48 0.0  45 0.0   3 0.0   0 1
+ 19 0.0  52 0.0   2 1.0   0 1
+ 14 0.0  33 0.0   0 0.0   0 1
+ 12 0.0  90 0.0   4 0.0   0 1
+ 26 0.0   5 0.0   0 0.0   0 1
+ 40 0.0   4 0.0   6 0.0   0 1
+ 15 0.0   6 0.0  14 0.0   0 1
+ 13 0.0  20 0.0   5 0.0   0 1
+ 17 0.1   2 1.0  12 0.0   0 1
+ 36 0.0   0 0.0   0 0.0   0 1
+ 21 0.2  18 0.0   1 1.0   0 1
+ 50 0.1   3 1.0   4 1.0   0 1
+ 12 0.0   3 0.0  45 0.0   0 1
+110 0.0  80 0.0   0 0.0   0 1
+ 65 0.0   5 0.0  11 0.3   0 1
+ 16 0.0  15 0.0  17 0.0   0 1
+ 28 0.3  35 0.0   8 0.0   0 1
+  5 0.0   3 1.0  18 0.0   0 1
+  4 0.0  16 0.0  22 0.0   0 1
+  6 0.0   1 1.0  31 0.0   0 1
+  2 0.0  27 0.0  15 0.0   0 1
+  9 0.0  14 0.0  19 0.0   0 1
+ 14 0.9   3 1.0   2 1.0   0 0
+ 30 0.8  40 0.0  25 0.7   0 0
+ 18 0.7  60 0.0   0 0.0   0 0
+ 40 1.0   3 0.0   6 0.0   0 0
+ 12 1.0  20 0.0  45 0.0   0 0
+  3 1.0   2 1.0  50 0.0   0 0
+  1 1.0   0 0.0  33 0.0   0 0
+  6 0.8   4 1.0  16 0.0   0 0
+  4 0.0  45 0.0   0 0.0   0 0
+  6 0.0  30 0.0   3 0.0   0 0
+  3 0.0  22 0.0   2 1.0   0 0
+  8 0.0   3 1.0   0 0.0   0 0
+  5 0.0   6 0.0   4 0.0   0 0
 """
 DEPTH = 6
 
@@ -155,7 +211,8 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     own = np.array([b[1:3] for b in blocks], dtype=float)
-    around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
+    inside = own * np.array([[b[3] >= 0] for b in blocks])  # a notice or comment next to a block says nothing about it
+    around = np.vstack([np.zeros((1, 2)), inside, np.zeros((1, 2))])
     features = np.hstack([own, around[:-2], around[2:], np.array([[b[3]] for b in blocks], dtype=float)])
     return "\n".join(b[0] for b, share in zip(blocks, block_tree().predict(features)) if share >= 0.5)
 

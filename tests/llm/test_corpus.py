@@ -96,6 +96,24 @@ def test_page_text(spark):
     assert got[1] == (want, len(want)) and got[2] == got[3] == ("", 0) and got[5] == ("a < b", 5)
 
 
+def words(n):
+    return " ".join(f"word{k}" for k in range(n))
+
+
+@pytest.mark.parametrize("after", ["", "<p>Share this</p>", "<ul><li><a href=/>Next page</a></ul>"])
+@pytest.mark.parametrize("sizes", [(31,), (48, 23), (16, 88, 13), (27, 16, 39, 51), (120, 44)])
+def test_pages_without_an_article_keep_paragraphs_and_drop_long_asides(sizes, after):
+    paragraphs = [words(n) for n in sizes]
+    body = "<h1>A plain title</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs) + after
+    long_ones = "".join(
+        f"{opened}<p>{words(n)}</p><p>Reply</p><p>{words(n + 20)}</p>{closed}"
+        for n in (20, 58, 75, 230)
+        for opened, closed in (("<div class=comments>", "</div>"), ("<div class='ad'>", "</div>"), ("<div id=cookie-notice>", "</div>"), ("<footer>", "</footer>"))
+    )
+    page = f"<body><ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul><div>{body}</div>{long_ones}</body>"
+    assert page_text.main_text(page).split("\n") == ["A plain title", *paragraphs]
+
+
 def cheapest(roles):
     """Least repair cost by trying every placement of every turn."""
     best = None
