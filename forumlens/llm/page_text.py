@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,6 +41,7 @@ OUTSIDE_NAMES = re.compile(
     r"|comments?|comment-list|replies|disqus|search|form|pagination|pager|contentinfo|complementary)(?:$|[\s_-])",
     re.I,
 )
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|comment-list|replies|disqus)(?:$|[\s_-])", re.I)
 
 # word count and link density of the block, of the one before and of the one after;
 # region (-1 menus, notices and the like, 0 unmarked, 1 article); 1 for article text
@@ -145,22 +147,35 @@ def block_tree() -> Tree:
     return fit_tree(table[:, :-1], table[:, -1], DEPTH)
 
 
-def _region(tag: str, attributes: str, around: int) -> int:
-    """Kind of region that an element opens inside one of kind ``around``; nothing inside a menu is article text."""
-    if around < 0 or tag in OUTSIDE or (tag == "header" and around == 0):
-        return -1
+def _region(tag: str, attributes: str, around: tuple[int, int]) -> tuple[int, int]:
+    """Kind of region that an element opens inside one of kind ``around``, and how many regions marked by name hold it.
+
+    Kinds are -2 for menus, comments and the like, where nothing is article
+    text, -1 for a region only marked by its class or id, which may still hold
+    an article (``no-sidebar``), 0 for unmarked ones and 1 for articles.
+    """
+    kind, marks = around
+    if kind == -2 or tag in OUTSIDE or (tag == "header" and kind == 0):
+        return -2, marks
     if "=" in attributes and tag not in ("html", "body", "main", "article"):
-        if any(OUTSIDE_NAMES.search(" ".join(found)) for found in NAMES.findall(attributes)):
-            return -1
-    elif tag == "article" and around == 1 and "comment" in attributes.lower():
-        return -1
-    return 1 if tag in ("article", "main") else around
+        names = [" ".join(found) for found in NAMES.findall(attributes)]
+        if any(COMMENT_NAMES.search(name) for name in names):
+            return -2, marks
+        if any(OUTSIDE_NAMES.search(name) for name in names):
+            return -1, marks + 1
+    elif tag == "article" and kind != 0 and "comment" in attributes.lower():
+        return -2, marks
+    return (1 if tag in ("article", "main") else kind), marks
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """``(text, words, link density, region)`` of each non-empty block, in page order."""
-    blocks: list[tuple[str, int, float, int]] = []
-    open_regions: list[tuple[str, int]] = []
+    """``(text, words, link density, region)`` of each non-empty block, in page order.
+
+    Teasers in a sidebar are often articles too. So articles count down to the
+    depth of marked regions at which most article words stand, and no deeper.
+    """
+    blocks: list[tuple[str, int, float, tuple[int, int]]] = []
+    open_regions: list[tuple[str, tuple[int, int]]] = []
     pieces: list[str] = []
     linked: list[str] = []
     in_link, in_head, at = False, False, 0
@@ -169,7 +184,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
         words = html.unescape("".join(pieces)).split()
         if words:
             of_links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((" ".join(words), len(words), min(1.0, of_links / len(words)), open_regions[-1][1] if open_regions else 0))
+            blocks.append((" ".join(words), len(words), min(1.0, of_links / len(words)), open_regions[-1][1] if open_regions else (0, 0)))
         pieces.clear()
         linked.clear()
 
@@ -196,13 +211,18 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
             in_head = in_head and tag != "body"
             if tag in REGIONS:
                 if not closing:
-                    open_regions.append((tag, _region(tag, m[4], open_regions[-1][1] if open_regions else 0)))
+                    open_regions.append((tag, _region(tag, m[4], open_regions[-1][1] if open_regions else (0, 0))))
                 elif any(t == tag for t, _ in open_regions):
                     while open_regions.pop()[0] != tag:
                         pass
     add(page[at:])
     close_block()
-    return blocks
+    depths: Counter[int] = Counter()
+    for _, n, _, (kind, marks) in blocks:
+        if kind == 1:
+            depths[marks] += n
+    depth = max(depths, key=lambda d: (depths[d], -d), default=0)
+    return [(text, n, share, -1 if kind < 0 or marks > depth else kind) for text, n, share, (kind, marks) in blocks]
 
 
 def main_text(page: str | None) -> str:

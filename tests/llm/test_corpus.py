@@ -114,6 +114,14 @@ def test_pages_without_an_article_keep_paragraphs_and_drop_long_asides(sizes, af
     assert page_text.main_text(page).split("\n") == ["A plain title", *paragraphs]
 
 
+@pytest.mark.parametrize("wrapper", ["class='page no-sidebar'", "id=search-page", "class='has-banner'", "class=plain"])
+def test_an_article_in_a_wrapper_with_a_telling_name(wrapper):
+    article = f"<article><h1>Title</h1><p>{words(40)}</p><div class=related><article><p>{words(9)}</p></article></div></article>"
+    aside = f"<div class=sidebar><article><p>{words(25)}</p></article></div><div class=comments><article><p>{words(70)}</p></article></div>"
+    for page in (f"<div {wrapper}>{article}{aside}</div>", f"<main><h1>Top</h1><div {wrapper}>{article}</div></main>"):
+        assert page_text.main_text(page).removeprefix("Top\n") == f"Title\n{words(40)}"
+
+
 def cheapest(roles):
     """Least repair cost by trying every placement of every turn."""
     best = None
