@@ -1,10 +1,11 @@
 """Placing items in shards of equal size, with linked items together where room allows.
 
-Balanced label propagation. Every item starts in a shard given by its id's
-hash. In each round, every link group names the shard that holds most of it
-and has room; members elsewhere move there unless their own shard holds more.
-Movers are let in up to a quota, so no shard outgrows its share. Linked items
-settle first; items without links then fill each shard exactly to its quota.
+Balanced label propagation. Linked items start dealt evenly over the shards. In
+each round, every link group names the shard that holds most of it; members
+elsewhere move there unless their own shard holds more. The places of those who
+leave count as room, so full shards can swap members, and no shard outgrows its
+quota. Every move brings a group closer together, so the rounds come to an end.
+Items without links then fill each shard exactly to its quota.
 
 Groups are stars around their key, never pairs of items. Ranks within a shard
 come from counts over ranges of a hash, so no task sorts a whole shard, and
@@ -20,7 +21,7 @@ from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import read_table
 
 SHARDS = 24
-ROUNDS = 16
+IDLE = 4  # rounds without a move before the end; ties are drawn anew in each
 RANGE_BITS = 12
 
 
@@ -50,24 +51,57 @@ def _by_shard(values: list[int], shard: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), shard + 1)
 
 
+def admitted(wishes: list[list[int]], room: list[int]) -> list[list[int]]:
+    """How many of ``wishes[i][j]`` movers from shard i to j can go at once, if ``room`` is free besides what they leave."""
+    flows, shards = [list(row) for row in wishes], range(len(room))
+    full = True
+    while full:
+        full = False
+        for j in shards:
+            over = sum(flows[i][j] for i in shards) - room[j] - sum(flows[j])
+            for i in sorted(shards, key=lambda i: -flows[i][j]):
+                if over > 0:
+                    cut = min(over, flows[i][j])
+                    flows[i][j] -= cut
+                    over -= cut
+                    full = True
+    return flows
+
+
 def propagate_labels(linked: DataFrame, quotas: list[int], work: str) -> DataFrame:
     """Settle ``linked(item, hub)``: one row per item with its ``shard``, groups together as far as quotas allow."""
     shards = len(quotas)
-    placed = _saved(linked.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)).cast("int")), f"{work}/round-0")
-    for turn in range(1, ROUNDS + 1):
-        room = [max(0, q - n) for q, n in zip(quotas, _per_shard(placed, shards))]
+    dealt = with_rank(linked.withColumn("all", F.lit(0)), "all", F.xxhash64("item"), "item")
+    placed = _saved(dealt.select("item", "hub", (F.col("rank") % shards).cast("int").alias("shard")), f"{work}/round-0")
+    room = [q - n for q, n in zip(quotas, _per_shard(placed, shards))]
+    turn = idle = 0
+    while idle < IDLE:
+        turn += 1
         votes = placed.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("votes"))
-        with_room = votes.where(_by_shard(room, F.col("shard")) > 0)
-        wishes = with_room.groupBy("hub").agg(F.max(F.struct("votes", F.xxhash64("hub", "shard").alias("tie"), "shard")).alias("to"))
+        # A shard filled by one group takes no more of it. Every other round asks only for shards with free places.
+        open_to = votes.where(F.col("votes") < _by_shard(quotas, F.col("shard")))
+        if turn % 2 == 0:
+            open_to = open_to.where(_by_shard(room, F.col("shard")) > 0)
+        tie = F.xxhash64(F.lit(turn), "hub", "shard")
+        wishes = open_to.groupBy("hub").agg(F.max(F.struct("votes", tie.alias("tie"), "shard")).alias("to"))
         own = votes.join(wishes, "hub").where("shard != to.shard AND votes <= to.votes")
         moving = placed.join(own.select("hub", "shard", F.col("to.shard").alias("to")), ["hub", "shard"])
-        moving = _saved(moving.select("item", F.col("to").alias("shard")), f"{work}/moving-{turn}")
-        ranked = with_rank(moving, "shard", F.xxhash64(F.lit(turn), "item"), "item")
-        moved = ranked.where(F.col("rank") < _by_shard(room, F.col("shard"))).select("item", F.col("shard").alias("to"))
-        if moving.isEmpty():
+        moving = _saved(moving.select("item", "shard", "to", (F.col("shard") * shards + F.col("to")).alias("way")), f"{work}/moving-{turn}")
+        wanted = [[0] * shards for _ in quotas]
+        for r in moving.groupBy("shard", "to").agg(F.count(F.lit(1)).alias("n")).collect():
+            wanted[r["shard"]][r["to"]] = r["n"]
+        if not any(map(any, wanted)) and turn % 2:
             break
+        flows = admitted(wanted, room)
+        if not any(map(any, flows)):
+            idle += 1
+            continue
+        idle = 0
+        ranked = with_rank(moving, "way", F.xxhash64(F.lit(turn), "item"), "item")
+        moved = ranked.where(F.col("rank") < _by_shard(sum(flows, []), F.col("way"))).select("item", "to")
         placed = placed.join(moved, "item", "left").select("item", "hub", F.coalesce("to", "shard").alias("shard"))
         placed = _saved(placed, f"{work}/round-{turn}")
+        room = [r + sum(flows[s]) - sum(row[s] for row in flows) for s, r in enumerate(room)]
     return placed.select("item", "shard")
 
 

@@ -72,6 +72,21 @@ def test_shards_are_even_and_keep_equal_texts_together(documents):
     assert all(len(s) == 1 for s in where.values())
 
 
+def test_pairs_meet_although_all_shards_are_full(documents):
+    got = sharding.shard_documents(documents([f"t{i % 480}" for i in range(960)]), 6).collect()
+    assert set(collections.Counter(r.shard for r in got).values()) == {160}
+    where = collections.defaultdict(set)
+    for r in got:
+        where[r.doc_id % 480].add(r.shard)
+    assert sum(len(s) > 1 for s in where.values()) <= 6
+
+
+def test_movers_swap_places_of_full_shards():
+    assert sharding.admitted([[0, 5, 0], [3, 0, 0], [0, 0, 0]], [0, 0, 0]) == [[0, 3, 0], [3, 0, 0], [0, 0, 0]]
+    assert sharding.admitted([[0, 2, 0], [0, 0, 2], [2, 0, 0]], [0, 0, 0]) == [[0, 2, 0], [0, 0, 2], [2, 0, 0]]
+    assert sharding.admitted([[0, 4], [0, 0]], [0, 1]) == [[0, 1], [0, 0]]
+
+
 def test_a_group_larger_than_a_shard_fills_whole_shards(documents):
     texts = ["same"] * 200 + [f"own{i}" for i in range(400)]
     got = sharding.shard_documents(documents(texts), 12).collect()
