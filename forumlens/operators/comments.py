@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions import contains_pattern, full_match, utc_date
@@ -90,3 +90,43 @@ SELECT CAST(year(c.creation_date AT TIME ZONE 'UTC') AS INTEGER) AS year,
 FROM comments c LEFT JOIN (SELECT DISTINCT post_id, post_type_id FROM posts) p ON c.post_id = p.post_id
 GROUP BY ALL
 """
+
+
+def comment_bursts(comments: DataFrame, gap_hours: float = 24) -> DataFrame:
+    """``post_id, started_at, ended_at, n_comments``: each post's comments, divided where more than ``gap_hours`` pass without one.
+
+    Comments in the same ``gap_hours`` of the calendar always belong together,
+    so they are first counted per post and such slot, combining before the
+    shuffle; only slots are then put in order. A post with a third of all
+    comments thus weighs no more than its age. Repeated rows count again,
+    comments without a post are left out.
+    """
+    gap = int(gap_hours * 3_600_000_000)
+    if gap < 1:
+        raise ValueError(f"gap_hours must be positive, got {gap_hours!r}")
+    at = F.unix_micros("creation_date")
+    slots = (
+        comments.where("post_id IS NOT NULL AND creation_date IS NOT NULL")
+        .select("post_id", at.alias("at"))
+        .groupBy("post_id", F.expr(f"(at - pmod(at, {gap})) div {gap}").alias("slot"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy("post_id").orderBy("slot")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    return (
+        slots.withColumn("begins", begins.cast("long"))
+        .withColumn("burst", F.sum("begins").over(in_order))
+        .groupBy("post_id", "burst")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n_comments"))
+        .select("post_id", F.timestamp_micros("first").alias("started_at"), F.timestamp_micros("last").alias("ended_at"), "n_comments")
+    )
+
+
+COMMENT_BURSTS_SQL = """
+WITH c AS (SELECT post_id, creation_date, lag(creation_date) OVER w AS before
+           FROM comments WHERE post_id IS NOT NULL WINDOW w AS (PARTITION BY post_id ORDER BY creation_date)),
+b AS (SELECT *, count(*) FILTER (before IS NULL OR creation_date - before > INTERVAL 24 HOURS) OVER (
+        PARTITION BY post_id ORDER BY creation_date ROWS UNBOUNDED PRECEDING) AS burst FROM c)
+SELECT post_id, min(creation_date) AS started_at, max(creation_date) AS ended_at, count(*) AS n_comments
+FROM b GROUP BY post_id, burst
+"""

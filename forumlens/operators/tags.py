@@ -222,3 +222,47 @@ SELECT coalesce(q.tag, a.tag) AS tag, coalesce(q.month, a.month) AS month,
        CASE WHEN coalesce(n_questions, 0) > 0 THEN coalesce(n_answers, 0) / n_questions END AS answers_per_question
 FROM q FULL OUTER JOIN a ON q.tag = a.tag AND q.month = a.month
 """
+
+
+def tag_trends(posts: DataFrame) -> DataFrame:
+    """``tag, year, month, n_posts, last_12, previous_12, growth``: each tag's use over a year against the year before.
+
+    Every month from a tag's first use to the last month in which any tag
+    occurs has a row, unused months included, unless both sums are 0.
+    ``growth`` is null when the earlier sum is 0 and -1 once a tag is out of use.
+
+    Counting comes first, so windows only see one row per tag and month.
+    """
+    counts = tag_year_month_posts(posts).select("tag", (F.col("year") * 12 + F.col("month") - 1).alias("at"), "n_posts")
+    last_month = counts.select(F.max("at")).scalar()
+    in_order = Window.partitionBy("tag").orderBy("at")
+    # A month is followed by the unused months up to the tag's next one.
+    months = F.sequence("at", F.coalesce(F.lead("at").over(in_order) - 1, last_month))
+    dense = counts.withColumn("months", months).select("tag", F.posexplode("months").alias("unused", "at"), "n_posts")
+    dense = dense.withColumn("n_posts", F.when(F.col("unused") == 0, F.col("n_posts")).otherwise(0))
+
+    def total(first: int, last: int) -> F.Column:
+        return F.coalesce(F.sum("n_posts").over(in_order.rowsBetween(first, last)), F.lit(0))
+
+    growth = F.when(F.col("previous_12") > 0, F.col("last_12") / F.col("previous_12") - 1)
+    return (
+        dense.select("tag", "at", "n_posts", total(-11, 0).alias("last_12"), total(-23, -12).alias("previous_12"))
+        .where("last_12 > 0 OR previous_12 > 0")
+        .select(
+            "tag", F.expr("CAST(at DIV 12 AS INT)").alias("year"), (F.col("at") % 12 + 1).alias("month"),
+            "n_posts", "last_12", "previous_12", growth.alias("growth"),
+        )
+    )
+
+
+TAG_TRENDS_SQL = f"""
+WITH c AS (SELECT tag, year * 12 + month - 1 AS m, n_posts FROM ({TAG_YEAR_MONTH_POSTS_SQL})),
+d AS (SELECT tag, unnest(range(min(m), (SELECT max(m) + 1 FROM c))) AS m FROM c GROUP BY tag),
+s AS (SELECT d.tag, d.m, coalesce(max(n.n_posts) FILTER (n.m = d.m), 0) AS n_posts,
+             CAST(coalesce(sum(n.n_posts) FILTER (n.m > d.m - 12), 0) AS BIGINT) AS last_12,
+             CAST(coalesce(sum(n.n_posts) FILTER (n.m <= d.m - 12), 0) AS BIGINT) AS previous_12
+      FROM d LEFT JOIN c n ON n.tag = d.tag AND n.m BETWEEN d.m - 23 AND d.m GROUP BY ALL)
+SELECT tag, CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month, n_posts, last_12, previous_12,
+       CASE WHEN previous_12 > 0 THEN last_12 / previous_12 - 1 END AS growth
+FROM s WHERE last_12 > 0 OR previous_12 > 0
+"""

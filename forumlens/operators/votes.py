@@ -8,7 +8,7 @@ post and task, not one row per vote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions import utc_date, utc_day_start
@@ -152,3 +152,57 @@ SELECT CAST(year(v.creation_date AT TIME ZONE 'UTC') AS INTEGER) AS year,
 FROM votes v LEFT JOIN (SELECT DISTINCT post_id, post_type_id FROM posts) p ON v.post_id = p.post_id
 WHERE v.vote_type_id = 2 AND v.post_id IS NOT NULL GROUP BY ALL
 """
+
+
+_HOUR = 3_600_000_000  # microseconds
+_DAY_HOURS = 24
+
+
+def upvote_peaks(votes: DataFrame) -> DataFrame:
+    """``post_id, upvotes, peak_upvotes, peak_start``: the 24 hours in which each post drew the most upvotes.
+
+    Every span of 24 hours that begins at an upvote counts, its end excluded;
+    of equal spans the earliest is named. Repeated rows count again.
+
+    The span from an upvote on holds the upvotes of the 24 full hours from its own hour on,
+    less those before it in that hour, plus those equally early in the hour a
+    day later. So each upvote is a step in two hours, its own and the one a
+    day before, and one running sum over a (post, hour) gives all its spans. A
+    post with a large share of all votes is spread over as many tasks as it has hours.
+    """
+    at = upvote_votes(votes).select("post_id", F.unix_micros("creation_date").alias("at"))
+    hour = F.expr(f"(at - pmod(at, {_HOUR})) div {_HOUR}")
+    next_day = Window.partitionBy("post_id").orderBy("hour").rangeBetween(0, _DAY_HOURS - 1)
+    full_hours = (
+        at.groupBy("post_id", hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("post_id", "hour", (F.col("hour") * _HOUR - 1).alias("at"), F.sum("n").over(next_day).alias("step"), F.lit(False).alias("starts"))
+    )
+
+    def step(days_back: int, size: int) -> F.Column:
+        return F.struct(
+            (hour - days_back * _DAY_HOURS).alias("hour"),
+            (F.col("at") - days_back * _DAY_HOURS * _HOUR).alias("at"),
+            F.lit(size).cast("long").alias("step"),
+            F.lit(days_back == 0).alias("starts"),
+        )
+
+    steps = at.select("post_id", F.inline(F.array(step(0, -1), step(1, 1))))
+    before = Window.partitionBy("post_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    spans = steps.unionByName(full_hours).withColumn("span", F.sum("step").over(before)).where("starts")
+    best = F.max(F.struct("span", (-F.col("at")).alias("minus_at")))
+    return (
+        spans.groupBy("post_id")
+        .agg(F.count(F.lit(1)).alias("upvotes"), best.alias("best"))
+        .select("post_id", "upvotes", F.col("best.span").alias("peak_upvotes"), F.timestamp_micros(-F.col("best.minus_at")).alias("peak_start"))
+    )
+
+
+UPVOTE_PEAKS_SQL = f"""
+WITH s AS (
+  SELECT post_id, creation_date, count(*) OVER (
+    PARTITION BY post_id ORDER BY creation_date RANGE BETWEEN CURRENT ROW AND INTERVAL 86399999999 MICROSECONDS FOLLOWING) AS n
+  FROM ({UPVOTE_VOTES_SQL}))
+SELECT post_id, count(*) AS upvotes, max(n) AS peak_upvotes, arg_max(creation_date, (n, -epoch_us(creation_date))) AS peak_start
+FROM s GROUP BY post_id
+"""

@@ -17,11 +17,14 @@ from forumlens.operators import tags as T
 from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
 from forumlens.operators.graph import tag_clusters
-from forumlens.operators.suggest import tag_suggestion
+from forumlens.operators.related import related_questions
+from forumlens.operators.suggest import tag_suggestion, tag_suggestion_accuracy
+from forumlens.operators.words import tag_words
 from forumlens.sources.tables import (
     read_comments,
     read_post_types,
     read_posts,
+    read_topic_posts,
     read_vote_types,
     read_votes,
 )
@@ -189,6 +192,30 @@ def tag_suggestion_job(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
     return tag_suggestion(read_posts(spark, tables_dir), k)
 
 
+def tag_suggestion_accuracy_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return tag_suggestion_accuracy(read_topic_posts(spark, tables_dir), k)
+
+
+def related_questions_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return related_questions(read_topic_posts(spark, tables_dir), k)
+
+
+def tag_words_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return tag_words(read_topic_posts(spark, tables_dir), k)
+
+
+def tag_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.tag_trends(read_posts(spark, tables_dir))
+
+
+def upvote_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.upvote_peaks(read_votes(spark, tables_dir))
+
+
+def comment_bursts_job(spark: SparkSession, tables_dir: str, gap_hours: float = 24) -> DataFrame:
+    return C.comment_bursts(read_comments(spark, tables_dir), gap_hours)
+
+
 def daily_upvotes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.daily_upvotes(read_votes(spark, tables_dir))
 

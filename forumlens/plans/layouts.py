@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from forumlens.functions import require_year
 from forumlens.operators.posts import enriched_columns
+from forumlens.operators.scorecard import post_scorecard
 from forumlens.operators.tags import tag_month_posts
 from forumlens.operators.threads import flatten_threads, question_thread_chunks
 from forumlens.plans.storage import fresh_dir
-from forumlens.sources.tables import read_posts
+from forumlens.sources.tables import read_comments, read_posts, read_votes
 from forumlens.sources.text_results import read_results, write_results
 
 ENRICHED_COLUMNS = ("post_id", "post_type_id", "parent_id", "title", "created", "year", "month", "tag_list")
@@ -68,6 +69,17 @@ def posts_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_posts_enriched(spark, out)
 
 
+def write_post_scorecard(posts: DataFrame, votes: DataFrame, comments: DataFrame, path: str) -> None:
+    """Write the scorecard of every post as Parquet; a rerun replaces the table."""
+    post_scorecard(posts, votes, comments).write.mode("overwrite").parquet(path)
+
+
+def post_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "post-scorecard")
+    write_post_scorecard(read_posts(spark, tables_dir), read_votes(spark, tables_dir), read_comments(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
 def tag_series_layout_job(spark: SparkSession, tables_dir: str, year=2014, num_files: int = 4) -> DataFrame:
     year = require_year(year)
     out = fresh_dir(spark, "tag-series")

@@ -44,3 +44,8 @@ def read_post_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_vote_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vote_types")
+
+
+def read_topic_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of a second site, in the columns of ``posts``."""
+    return read_table(spark, tables_dir, "topic_posts")

@@ -14,21 +14,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"))
+_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\x00", "\\0"))
 
 
 def _unescaped(key: Column) -> Column:
-    """Undo the escapes: backslashes of pairs step aside first, so that none starts another escape."""
-    key = F.replace(key, F.lit("\\\\"), F.lit("\x00"))
-    for plain, escaped in _ESCAPES[1:]:
-        key = F.replace(key, F.lit(escaped), F.lit(plain))
-    return F.replace(key, F.lit("\x00"), F.lit("\\"))
+    """Undo the escapes between pairs of backslashes, so that no half of a pair starts one."""
+
+    def plain_text(part: Column) -> Column:
+        for plain, escaped in _ESCAPES[1:]:
+            part = F.replace(part, F.lit(escaped), F.lit(plain))
+        return part
+
+    pair_of_backslashes = r"\\\\"  # as a pattern
+    return F.array_join(F.transform(F.split(key, pair_of_backslashes), plain_text), "\\")
 
 
 def result_lines(df: DataFrame, key_cols: Sequence[str], value_col: str) -> DataFrame:
     """One ``value`` string column holding ``key1_key2<TAB>value`` per row, order kept.
 
-    A line break inside a key is written as ``\\n`` or ``\\r``, a backslash as two.
+    A line break inside a key is written as ``\\n`` or ``\\r``, a NUL as ``\\0``, a backslash as two.
     """
     key = F.concat_ws("_", *[F.col(c).cast("string") for c in key_cols])
     for plain, escaped in _ESCAPES:

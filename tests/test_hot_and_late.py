@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from forumlens.operators import comments as C
 from forumlens.operators import graph as G
 from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
@@ -95,10 +96,10 @@ def test_stored_tables_of_empty_input_are_empty(spark):
 
 
 def test_tags_with_line_breaks_and_backslashes_come_back_whole(spark):
-    tags = ["a\nb", "c\r\\nd", "\\"]
+    tags = ["a\nb", "c\r\\nd", "\\", "a\x00b", "\\0", "\x00\\\\\x000"]
     packed = "".join(f"<{t}>" for t in tags)
     post = (1, 1, None, "2014-05-01T00:00:00.000", "t", packed, None)
-    as_json = packed.replace("\\", "\\\\").replace("\n", "\\n").replace("\r", "\\r")
+    as_json = packed.replace("\\", "\\\\").replace("\n", "\\n").replace("\r", "\\r").replace("\x00", "\\u0000")
     lines = [
         ("f", 1, f'{{"type":"posts","Id":"1","PostTypeId":"1","Title":"t","Tags":"{as_json}","CreationDate":"2014-05-01T00:00:00.000"}}'),
         ("f", 2, '{"type":"posts","Id":"2","PostTypeId":"2","ParentId":"1","CreationDate":"2014-05-02T00:00:00.000"}'),
@@ -113,3 +114,54 @@ def test_flattened_threads_of_a_popular_question(spark):
     posts = [(1, 1, None, None, "t", "<x><y>", None)] + [(i, 2, 1, "2014-05-01T00:00:00.000", None, None, None) for i in range(2, 500)]
     df = spark.createDataFrame(posts, POSTS_SCHEMA)
     assert bag(TH.flatten_threads(TH.question_thread_chunks(df, max_answers=20))) == bag(TH.answer_tags(df))
+
+
+def test_thank_you_comments_stay_in_order_over_several_files(spark):
+    lines = [("f", n, f'{{"type":"comments","Id":"{n * 7919 % 1000}","PostId":"1","Text":"thank you","CreationDate":"2014-01-01T00:00:00.000"}}') for n in range(1, 400)]
+    folder = _tables(spark, lines=lines)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = rows(dump_jobs.run_thank_you_comments(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(got) == 399 and got == sorted(got)
+
+
+def test_peaks_of_a_popular_post_equal_a_plain_count(spark):
+    rng = random.Random(7)
+    day, start = 86_400_000_000, 1_400_000_000_000_000
+    times = {p: [start + rng.randrange(n * day // 40) for _ in range(n)] for p, n in ((1, 3000), (2, 60), (3, 1))}
+    times[4] = [start, start + day - 1, start + day, start + day, start + 2 * day]  # the end of a span is not in it
+    times[5] = [-3, -3, -2 - day, 0, day - 4]  # before 1970
+    votes = spark.createDataFrame([(p, t) for p in times for t in times[p]], "post_id long, at long")
+    votes = votes.select(F.lit(1).alias("vote_id"), "post_id", F.lit(2).alias("vote_type_id"), F.timestamp_micros("at").alias("creation_date"))
+    got = {r[0]: r[1:] for r in rows(V.upvote_peaks(votes).withColumn("peak_start", F.unix_micros("peak_start")))}
+    for post, found in times.items():
+        spans = [(sum(t <= other < t + day for other in found), -t) for t in found]
+        assert got[post] == (len(found), max(spans)[0], -max(spans)[1])
+
+
+def test_bursts_of_a_popular_post_and_exact_gaps(spark):
+    day = 86_400_000_000
+    times = {1: [i * day // 50 + (i // 700) * 3 * day for i in range(2000)], 2: [0, day, 2 * day + 1, 2 * day + 1], 3: [-day - 1, -1, day]}
+    data = spark.createDataFrame([(p, t) for p in times for t in times[p]], "post_id long, at long")
+    comments = data.select("post_id", F.timestamp_micros("at").alias("creation_date"))
+    got = bag(C.comment_bursts(comments).select("post_id", F.unix_micros("started_at"), F.unix_micros("ended_at"), "n_comments"))
+    want = []
+    for post, found in times.items():
+        for t in sorted(found):
+            if want and want[-1][0] == post and t - want[-1][2] <= day:
+                want[-1][2:] = [t, want[-1][3] + 1]
+            else:
+                want.append([post, t, t, 1])
+    assert got == [tuple(w) for w in want] and len(got) == 7
+
+
+def test_a_scorecard_rerun_replaces_the_table(spark, scratch):
+    posts = [(1, 1, None, None, None, None, None), (2, 2, 1, None, None, None, None), (2, 2, 1, None, None, None, None)]
+    votes = [(i, 2, kind, ts("2014-01-02T00:00:00")) for i, kind in enumerate([2, 2, 3, 1, None])] + [(9, 404, 2, ts("2014-01-02T00:00:00"))]
+    frames = [spark.createDataFrame(d, s) for d, s in ((posts, POSTS_SCHEMA), (votes, VOTES_SCHEMA), ([], COMMENTS_SCHEMA))]
+    for _ in range(2):
+        layouts.write_post_scorecard(*frames, f"{scratch}/scorecard")
+    got = bag(spark.read.parquet(f"{scratch}/scorecard").drop("last_activity"))
+    assert got == [(1, 1, 0, 0, 0, False, 0, 1), (2, 2, 2, 1, 1, True, 0, 0)]
