@@ -1,9 +1,10 @@
 """Secrets in texts: a broad pattern finds candidates, a random forest removes false positives.
 
-A candidate is a long run of key-like characters with a digit or after an
-assignment sign. The forest looks at its length, its character transitions,
-how much of it common word pieces cover, the path it was found under and the
-words before it. It is trained on labelled findings; findings are invented, from
+Three kinds of text are candidates: whatever is assigned to a name such as
+``password``, whole and of any length; private key blocks; and elsewhere long
+runs of key-like characters. The forest looks at a candidate's length, its
+character transitions, how much of it common word pieces cover, the path it was
+found under and the words before it. It is trained on labelled findings; findings are invented, from
 the rules below, unless the caller passes a table of their own.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -26,7 +28,18 @@ from forumlens.sources.tables import read_table
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{12,}")
 ASSIGNED = re.compile(r"[:=]\s*[\"']?$")
 BEFORE_CHARS = 40
-SECRET_WORDS = re.compile(r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)")
+SECRET_NAMES = r"token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential"
+SECRET_WORDS = re.compile(rf"(?i)({SECRET_NAMES})")
+# The value after a secret's name: up to the closing quote, or without quotes up to white space.
+NAMED_VALUE = re.compile(rf"""(?i)(?:{SECRET_NAMES})[\w.-]{{0,40}}["']?\s{{0,4}}[:=]\s{{0,4}}(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))""")
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:\s+[A-Za-z-]+: [^\n]+)*(?:\s+[A-Za-z0-9+/=]{16,})*"
+    r"(?:\s+[A-Za-z0-9+/=]{1,15})?(?:\s*-----END [A-Z ]{0,40}PRIVATE KEY-----)?"
+)
+# The most common pairs of letters in running text.
+LETTER_PAIRS = set(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur".split()
+)
 HARMLESS_WORDS = re.compile(r"(?i)(commit|sha\d*|md5|checksum|digest|etag|uuid|guid|revision|version|example|sample|isbn|order|ticket|image|href|src|url)")
 TEST_PATH = re.compile(r"(?i)(test|example|sample|fixture|mock|docs?/)")
 PIECES = re.compile(
@@ -41,6 +54,7 @@ def features(before: str, candidate: str, path: str) -> list[float]:
     """What the forest sees of one candidate."""
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in candidate]
     n = len(kinds)
+    lower = candidate.lower()
     # How far before the candidate the nearest telling word ends.
     secret, harmless = ([len(before) - m.end() for m in words.finditer(before)] for words in (SECRET_WORDS, HARMLESS_WORDS))
     return [
@@ -48,9 +62,11 @@ def features(before: str, candidate: str, path: str) -> list[float]:
         sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
         kinds.count("d") / n,
         kinds.count("s") / n,
-        len(set(candidate.lower())) / min(n, 36),
+        len(set(lower)) / min(n, 36),
+        sum(a + b in LETTER_PAIRS for a, b in zip(lower, lower[1:])) / n,
         sum(len(m[0]) for m in PIECES.finditer(candidate)) / n,
         bool(ASSIGNED.search(before)),
+        before[-1:] in ("'", '"'),
         secret[-1] if secret else BEFORE_CHARS,
         harmless[-1] if harmless else BEFORE_CHARS,
         bool(TEST_PATH.search(path)),
@@ -75,6 +91,7 @@ def invented_findings(seed: int = SEED) -> list[tuple[str, str, str, int]]:
     def assigned(*names: str) -> str:
         return prose() + some(*names) + some(" = ", "=", ": ", ' = "', ": '", '="')
 
+    names, signs = ("password", "passwd", "pwd", "token", "secret", "api_key", "DB_PASSWORD", "auth_token"), "!&@#$%^*?"
     paths = ("src/app.py", "deploy/settings.yml", "web", "notes.txt")
     secrets = (
         lambda: (assigned("token", "auth_token", "TOKEN"), run(hexes, 32, 40, 64), some(*paths)),
@@ -83,6 +100,10 @@ def invented_findings(seed: int = SEED) -> list[tuple[str, str, str, int]]:
         lambda: (assigned("password", "passwd", "pwd"), run(keys, 12, 14, 16, 20) + run(string.digits, 1, 2), some(*paths)),
         lambda: (prose() + "Bearer ", run(keys + "-_", 32, 64), some(*paths)),
         lambda: (assigned("token", "TOKEN"), run(hexes, 40).upper(), some(*paths)),
+        *[lambda: (assigned(*names), run(keys, *range(6, 17)), some(*paths))] * 2,
+        *[lambda: (assigned(*names), run(keys + signs, *range(6, 65)), some(*paths))] * 2,
+        *[lambda: (assigned(*names), some(*words, "dragon", "sunshine", "monkey").title() + run(string.digits, 1, 2, 3, 4) + run(signs, 0, 1), some(*paths))] * 2,
+        lambda: (prose(), f"-----BEGIN {some('', 'RSA ', 'EC ')}PRIVATE KEY-----\n" + "\n".join(run(keys + "+/", 64) for _ in range(rng.randint(2, 25))), some(*paths)),
     )
     harmless = (
         lambda: (prose() + some("commit ", "revision ", "sha1: "), run(hexes, 40), some(*paths)),
@@ -96,6 +117,12 @@ def invented_findings(seed: int = SEED) -> list[tuple[str, str, str, int]]:
         lambda: (assigned("token", "api_key", "secret"), some("your-", "example-", "change-") + some(*words) + "-value1", "docs/example.md"),
         lambda: (assigned("password", "token"), run(keys, 12, 16, 24), some("tests/test_app.py", "fixtures/sample.yml")),
         lambda: (prose(), run(string.ascii_lowercase, 12, 15, 18), some(*paths)),
+        lambda: (prose() + some(*names) + some(": ", " = "), some(*words) + some("", ".", ","), some(*paths)),
+        lambda: (assigned(*names), " ".join(rng.choices(words, k=rng.randint(2, 9))), some(*paths)),
+        lambda: (prose() + some(*names) + some(" = ", "="), some("get_", "read_", "self.", "request.", "os.environ.") + some(*words) + some("", "()", "_name", "(x)"), some(*paths)),
+        lambda: (assigned(*names), some("${", "{{", "<", "%(") + some(*words).upper() + some("_TOKEN", "_PASSWORD", "") + some("}", "}}", ">", ")s"), some(*paths)),
+        lambda: (prose() + some(*names) + some(" = ", ": "), some("None", "null", "true", "false", "True", "False", "''", "str", "string,"), some(*paths)),
+        lambda: (assigned(*names), some("*", "x", "X", ".") * rng.randint(3, 12), some(*paths)),
     )
     rows = [(*rule()[:3], label) for label, rules in ((1, secrets), (0, harmless)) for rule in rules for _ in range(ROWS_PER_RULE)]
     return [(before[-BEFORE_CHARS:], candidate, path, label) for before, candidate, path, label in rows]
@@ -107,11 +134,21 @@ def _forest(findings: tuple[tuple[str, str, str, int], ...]) -> list:
 
 
 def candidates(text: str) -> Iterator[tuple[int, str, str]]:
-    """``(start, candidate, text before)`` of every run worth a look."""
+    """``(start, candidate, text before)`` of everything worth a look, in order; none overlaps another."""
+    spans, reached = [], 0
+    for span in sorted([*(m.span() for m in PRIVATE_KEY.finditer(text)), *(m.span(m.lastindex) for m in NAMED_VALUE.finditer(text))]):
+        if span[0] >= reached:
+            spans.append(span)
+            reached = span[1]
+    ends = [end for _, end in spans]
     for m in CANDIDATE.finditer(text):
-        before = text[max(0, m.start() - BEFORE_CHARS) : m.start()]
-        if ASSIGNED.search(before) or not m[0].isalpha():
-            yield m.start(), m[0], before
+        after = bisect_right(ends, m.start())  # the first span that ends behind the run's start
+        if after < len(ends) and spans[after][0] < m.end():
+            continue  # a run that a named value or a key lies in, or the other way round
+        if not m[0].isalpha() or ASSIGNED.search(text, max(0, m.start() - BEFORE_CHARS), m.start()):
+            spans.append(m.span())
+    for start, end in sorted(spans):
+        yield start, text[start:end], text[max(0, start - BEFORE_CHARS) : start]
 
 
 def scan_secrets(docs: DataFrame, path: str = "source", findings: Sequence[tuple[str, str, str, int]] | None = None) -> DataFrame:

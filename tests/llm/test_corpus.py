@@ -4,6 +4,7 @@ import collections
 import itertools
 import os
 import random
+import string
 
 import numpy as np
 import pytest
@@ -211,6 +212,23 @@ def test_secret_scan(documents):
     assert [(r.doc_id, r.start, r.length, r.masked) for r in got] == [(0, 22, 40, key[:4] + "…")]
 
 
+def test_secrets_of_any_length_are_found_whole(documents):
+    # All values are made up for the test.
+    rng = random.Random(12)
+    signs = string.ascii_letters + string.digits + "!&@#$%^*?"
+    planted = ["hunter2!", "S3cr!t&Pa55w0rd", "ab12cd34ef", *["".join(rng.choices(signs, k=n)) + str(n % 10) for n in range(5, 64)]]
+    forms = ['password = "{}"', "token: '{}'", "API_KEY={}", 'db.secret = "{}"', '{{"auth_token": "{}"}}']
+    texts = [f"we set {forms[i % len(forms)].format(value)} before the next run" for i, value in enumerate(planted)]
+    block = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *["".join(rng.choices(string.ascii_letters, k=64)) for _ in range(12)], "c2hvcnQ=", "-----END RSA PRIVATE KEY-----"])
+    texts.append(f"the key is\n{block}\nand more text")
+    harmless = ["the secret: be kind to others", "password = get_password()", 'token = "${API_TOKEN}"', "password: None", "Token: a word or a part of one.", "auth = self.auth"]
+    found = {(r.doc_id, r.start, r.length) for r in secret_scan.scan_secrets(documents(texts + harmless)).collect()}
+    want = {(i, texts[i].index(value), len(value)) for i, value in enumerate([*planted, block])}
+    assert not {f for f in found if f[0] >= len(texts)}
+    assert found <= want and len(found) >= 0.95 * len(want)
+    assert {(i, texts[i].index(planted[i]), len(planted[i])) for i in range(3)} <= found and max(want) in found
+
+
 def test_near_duplicates_of_an_empty_table_and_with_extra_columns(spark):
     from forumlens.llm.near_duplicates import near_duplicates, without_near_duplicates
 
