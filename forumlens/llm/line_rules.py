@@ -3,9 +3,14 @@
 Each line of a text is tested against four rules, in SQL expressions only:
 
 - navigation: separators such as ``|`` stand between most words;
-- symbols: decoration such as ``###`` or ``$$$`` hangs on most words;
+- symbols: runs of decoration such as ``###`` or ``$$$`` hang on most words;
 - punctuation: ``!!`` after most words, or a long run of words with none at all;
-- boilerplate: a short licence, copyright, cookie or sign-up notice.
+- boilerplate: a short line that is a licence, copyright, cookie or sign-up
+  notice. One word such as "cookies" or "copyright" doesn't make it one.
+
+Headings, table rows and short cries look like failures but belong to a text:
+lines of few words with marks, and rows between bars, stay where a line next to
+them passes or is a row as well.
 
 Failing lines leave the text; the others stay exactly as they are. A document
 goes when the words it lost exceed ``MAX_LOST`` of all its words, or when it
@@ -30,14 +35,19 @@ MAX_LOST = 50  # percent of words on removed lines
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = r"[|»›•·]"
-DECORATION = r"[#*$%&<>]"
+DECORATED_WORD = r"[^\x20\x09-\x0D#*$%&<>]([#*$%&<>])\1+"  # marks that start a line or stand alone don't count
 ANY_MARK = r"[|»›•·#*$%&<>!]"  # a line without one passes the first three rules
+TABLE_ROW = r"^\s*\|.*\|\s*$"
 PUNCTUATION = r"[.,;:!?…。、，！？؟।-]"
 NOTICE = (
-    r"(?i)\b(all rights reserved|(licensed|released|distributed) under|copyright|privacy policy|cookies?"
-    r"|terms of (use|service)|subscribe|newsletter|sign (in|up)|log ?in|enable javascript|share (this|on))\b|©"
+    r"(?i)\ball rights reserved\b|\b(licen[cs]ed|released|distributed) under ([\w.-]+ ){0,5}?(licen[cs]e|CC|creative commons)\b"
+    r"|(\bcopyright|©|\(c\))[ ,]*(©|\(c\))? *(19|20)\d\d\b|\b(we|(web)?site) uses? cookies\b|\baccept (all )?cookies\b|\benable javascript\b"
+    r"|^\W*(privacy policy|terms of (use|service)|subscribe|newsletter|sign (in|up)|log ?in|share (this|on \w+))\W*$"
 )
+NOTICE_HINT = r"(?i)\b(copyright|privacy policy|cookies?|terms of (use|service)|subscribe|newsletter|sign (in|up)|log ?in|share (this|on))\b|©"
 NOTICE_WORDS = 25  # a longer line is prose that mentions such a notice
+HINTED_WORDS = 12  # a line of so many words with two hints is a notice too
+SHORT_LINE = 3
 UNPUNCTUATED_WORDS = 60  # a line with so many words and no punctuation is not prose
 
 
@@ -80,23 +90,38 @@ def _repeated_words(words: Column) -> Column:
     return _with(_with(F.transform(words, lambda x: F.xxhash64(x)), windows), repeated)
 
 
-def _passes(line: Column, n: Column) -> Column:
-    """Whether a line of ``n`` words passes every line rule; the cheap tests come first."""
-    separators = F.regexp_count(line, F.lit(SEPARATORS))
-    navigation = (separators > 0) & (4 * separators >= n)
-    decorated = F.regexp_count(line, F.lit(DECORATION)) * 2 >= F.greatest(n, F.lit(4))
-    shouted = F.regexp_count(line, F.lit("!!")) * 3 >= F.greatest(n, F.lit(4))
-    unpunctuated = (n >= UNPUNCTUATED_WORDS) & ~line.rlike(PUNCTUATION)
-    notice = (n <= NOTICE_WORDS) & line.rlike(NOTICE)
-    return (n == 0) | ~((line.rlike(ANY_MARK) & (navigation | decorated | shouted)) | unpunctuated | notice)
+def _judged(line: Column) -> Column:
+    """One line with its word count, its verdict, and whether its neighbours may overrule that; cheap tests come first."""
+
+    def judge(n: Column) -> Column:
+        marked = line.rlike(ANY_MARK)
+        separators = F.regexp_count(line, F.lit(SEPARATORS))
+        navigation = marked & (separators > 0) & (4 * separators >= n)
+        decorated = F.regexp_count(line, F.lit(DECORATED_WORD)) * 2 >= n
+        shouted = F.regexp_count(line, F.lit("!!")) * 3 >= F.greatest(n, F.lit(4))
+        unpunctuated = (n >= UNPUNCTUATED_WORDS) & ~line.rlike(PUNCTUATION)
+        hinted = (n <= HINTED_WORDS) & (F.regexp_count(line, F.lit(NOTICE_HINT)) >= 2)
+        notice = (n <= NOTICE_WORDS) & line.rlike(NOTICE_HINT + "|" + NOTICE) & (line.rlike(NOTICE) | hinted)
+        row = navigation & line.rlike(TABLE_ROW)
+        return F.struct(
+            line.alias("line"),
+            n.alias("n"),
+            ((n == 0) | ~(navigation | (marked & (decorated | shouted)) | unpunctuated | notice)).alias("ok"),
+            row.alias("row"),
+            (row | ((n <= SHORT_LINE) & ~navigation & ~notice)).alias("doubtful"),
+        )
 
+    return _with(F.regexp_count(line, F.lit(WORD)), judge)
 
-def _judged(line: Column) -> Column:
-    """One line with its word count and its verdict."""
-    return _with(
-        F.regexp_count(line, F.lit(WORD)),
-        lambda n: F.struct(line.alias("line"), n.alias("n"), _passes(line, n).alias("ok")),
-    )
+
+def _passing(judged: Column) -> Column:
+    """The lines that pass, or that a neighbour speaks for."""
+
+    def stays(x: Column, i: Column) -> Column:
+        beside = [F.when(i > 0, F.get(judged, i - 1)), F.get(judged, i + 1)]
+        return x["ok"] | (x["doubtful"] & F.coalesce(*[F.when(y["ok"] | (x["row"] & y["row"]), True) for y in beside], F.lit(False)))
+
+    return F.filter(judged, stays)
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -121,7 +146,7 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         ).alias("n_dup_lines"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         _with(
-            F.filter(F.transform("lines", _judged), lambda x: x["ok"]),
+            _with(F.transform("lines", _judged), _passing),
             lambda ok: F.struct(
                 F.array_join(F.transform(ok, lambda x: x["line"]), "\n").alias("text"),
                 F.aggregate(ok, F.lit(0), lambda total, x: total + x["n"]).alias("n"),

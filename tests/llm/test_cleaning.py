@@ -51,6 +51,26 @@ def test_failing_lines_leave_and_clean_texts_stay(documents):
     assert got[1].n_chars == len(clean) and got[1].kept == "x"
 
 
+@pytest.mark.parametrize("line", [
+    "Bake the cookies for ten minutes and let them cool.", "Copyright law protects authors of original works.",
+    "She asked him to log in before noon.", "## Installation", "C# and F# differ", "**Note:** mind the gap", "if (a && b) { return *p; }",
+    "Copyright law", "Stop!! No!!", "The drug was licensed under strict conditions.", "| name | age |\n|------|-----|\n| Ada | 36 |",
+])
+def test_ordinary_lines_stay(documents, line):
+    texts = [f"{prose(1)}\n{line}\n{prose(2)}", f"{line}\n\n{prose(1)}"]
+    assert [r.clean_text for r in L.clean_lines(documents(texts)).orderBy("doc.doc_id").collect()] == texts
+
+
+def test_menus_and_notices_leave(documents):
+    lines = [
+        "Home | About | Contact | Help", "Home » News » Sport", "All rights reserved.", "© 2014 Someone", "Copyright (c) 2014 by someone", "Log in", "Privacy policy",
+        "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.", "Released under the MIT License.",
+        "We use cookies to improve this page.", "Subscribe to our newsletter", "Sign up or log in", "Please enable JavaScript.", "buy### now$$$ all&&& of%%% it***",
+    ]
+    got = L.clean_lines(documents([f"{prose(1)}\n{line}\n{prose(2)}" for line in lines])).select("doc.doc_id", "clean_text")
+    assert [lines[i] for i, text in rows(got) if text != f"{prose(1)}\n{prose(2)}"] == []
+
+
 def test_line_rules_on_an_empty_table(documents):
     assert rows(L.clean_lines(documents(["x"]).where("false"))) == []
 
