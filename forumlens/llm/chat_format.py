@@ -13,6 +13,7 @@ So a conversation holding a third of all turns is still spread over many tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -28,6 +29,7 @@ MERGE, RELABEL, INSERT = 2, 3, 4
 UNKNOWN_ROLE = 1  # a missing or unknown role takes any role at this cost
 PART_TURNS = 1000
 HEAD, TAIL = "<|im_start|>{role}\n", "<|im_end|>\n"
+MARKER = re.compile(r"<(\\*)\|im_(start|end)\|>")
 
 
 def _moves() -> list[tuple[str, str, tuple[str, ...], int]]:
@@ -81,18 +83,23 @@ def repair(roles: list[str | None], start: str = "start", end: str | None = None
     return steps[::-1]
 
 
+def escaped(text: str | None) -> str:
+    """A message that cannot open or close a turn: markers in it get a backslash more after their first character."""
+    return MARKER.sub(r"<\\\1|im_\2|>", text or "")
+
+
 def render(turns: list[tuple[str | None, str | None]], start: str = "start", end: str | None = None, last: bool = True) -> tuple[str, int]:
     """The text of repaired turns, and how many of them a repair touched. A message is closed when the next one opens."""
     pieces, repaired, is_open = [], 0, start != "start"
     for (given, text), (role, before) in zip(turns, repair([r for r, _ in turns], start, end)):
         repaired += bool(before) or given != role
         if before == ("merge",):
-            pieces.append("\n" + (text or ""))
+            pieces.append("\n" + escaped(text))
             continue
         for opened in (*before, role):
             pieces.append((TAIL if is_open else "") + HEAD.format(role=opened))
             is_open = True
-        pieces.append(text or "")
+        pieces.append(escaped(text))
     return "".join(pieces) + (TAIL if last else ""), repaired
 
 
@@ -117,11 +124,12 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """``conv_id, part, n_turns, n_repaired, text``: every conversation's rendered text, in parts.
 
     Turns go by their number, then role and text; identical rows are one turn
-    delivered twice. A null number comes first, a null text is empty. Nearly
+    delivered twice. A null number comes first, a null text is empty. Turns
+    without a conv_id belong to no conversation and are left out. Nearly
     all conversations have a single part; concatenating parts in order gives
     the whole text. An empty table gives no rows.
     """
-    turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.lower("role").alias("role"), "text").distinct()
+    turns = turns.where("conv_id IS NOT NULL").select("conv_id", F.col("turn").cast("long").alias("turn"), F.lower("role").alias("role"), "text").distinct()
     turns = turns.withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).cast("long"))
     spans = turns.groupBy("conv_id").agg(F.min("part").alias("first"), F.max("part").alias("last"))
     order = ["conv_id", "part", "turn", "role", "text"]
