@@ -35,18 +35,32 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int | None = None) -> DataF
     return counts.select(key, F.ceil(F.col("_rows") / rows_per_task).cast("int").alias(_SPLITS))
 
 
+def hot_groups(counts: DataFrame, key: str, n: str) -> DataFrame:
+    """As ``hot_keys``, from rows already counted: one row per key with its number ``n`` of rows."""
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mean = F.greatest(F.lit(1), counts.select(F.expr(f"sum({n}) div {partitions}")).scalar())
+    return counts.where(F.col(n) > mean).select(key, F.ceil(F.col(n) / mean).cast("int").alias(_SPLITS))
+
+
 def salted_join(
-    large: DataFrame, small: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner", rows_per_task: int | None = None
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(small, key, how)`` with each hot key of ``large`` split over several tasks.
 
     ``spread_by`` names columns of ``large`` that vary within a hot key (for
     example the answer id). ``how`` is one the small side can be copied for:
-    inner, left, left_semi or left_anti.
+    inner, left, left_semi or left_anti. ``hot`` saves counting where the hot
+    keys are known (see ``hot_groups``).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join cannot copy the small side for a {how!r} join")
-    hot = F.broadcast(hot_keys(large, key, rows_per_task))
+    hot = F.broadcast(hot_keys(large, key, rows_per_task) if hot is None else hot)
     splits = F.coalesce(F.col(_SPLITS), F.lit(1))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), splits).cast("int")
     large_salted = large.join(hot, key, "left").withColumn(_SALT, salt).drop(_SPLITS)

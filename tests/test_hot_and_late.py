@@ -9,7 +9,7 @@ from forumlens.operators import comments as C
 from forumlens.operators import graph as G
 from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
-from forumlens.operators.joins import salted_join
+from forumlens.operators.joins import hot_groups, salted_join
 from forumlens.plans import dump_jobs, incremental, layouts
 from forumlens.streaming import dump as SD
 from forumlens.streaming import votes as SV
@@ -43,6 +43,8 @@ def test_many_tied_hot_keys_join_like_a_plain_join(spark):
     for how in ("inner", "left", "left_semi", "left_anti"):
         for per_task in (None, 1, 149, 150):
             assert bag(salted_join(large, small, "k", ["v"], how, per_task)) == bag(large.join(small, "k", how))
+        counted = hot_groups(large.where("k < 5 OR v < 400").groupBy("k").count(), "k", "count")
+        assert bag(salted_join(large, small, "k", ["v"], how, hot=counted)) == bag(large.join(small, "k", how))
 
 
 def _clusters(spark, questions):
