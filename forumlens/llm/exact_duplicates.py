@@ -6,9 +6,8 @@ arrivals. It lives in RocksDB on the executors' disks, is checkpointed to the
 shared folder after each micro-batch and never expires, so a copy is caught
 however late it comes and a lost executor costs nothing but time.
 
-A digest hit is only a suspicion: the full texts of all hits are compared with
-the text of the document that stays. Texts that differ although their digests
-agree are grouped by the text itself.
+A digest hit is only a suspicion: the full texts of all hits are compared.
+Texts that differ although their digests agree are grouped by the text itself.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.operators.joins import hot_groups, salted_join
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import table_path
 from forumlens.streaming.runner import batch_writer, finish, read_table_stream, start
@@ -77,20 +77,18 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     digest_state(spark, path, digest).write.parquet(f"{work}/groups")
     groups = spark.read.parquet(f"{work}/groups")
 
-    # Full bytes of every hit against the bytes of the document that stays.
-    hits = groups.where("group_size > 1").select("digest", "keep_id")
-    seen.join(hits, "digest").write.parquet(f"{work}/suspects")
-    suspects = spark.read.parquet(f"{work}/suspects")
-    stays = suspects.where("doc_id = keep_id").groupBy("digest").agg(F.min("text").alias("kept_text"))
-    suspects.where("doc_id != keep_id").join(stays, "digest").where("text != kept_text").select("digest").distinct().write.parquet(
-        f"{work}/collisions"
-    )
-    collisions = spark.read.parquet(f"{work}/collisions")
+    # Full bytes of all hits: the copies of a digest are equal when its smallest text is its largest.
+    # The most common texts are hot keys, which the state has counted already.
+    hot = hot_groups(groups, "digest", "group_size")
+    hits = salted_join(seen, groups.where("group_size > 1").select("digest"), "digest", ["doc_id"], "left_semi", hot=hot)
+    texts = hits.groupBy("digest").agg(F.min("text").alias("first"), F.max("text").alias("last"))
+    texts.where("first != last").select("digest").write.parquet(f"{work}/collisions")
+    collisions = spark.read.schema("digest string").parquet(f"{work}/collisions")
 
     prints = seen.select("doc_id", "digest", sha256_hex(F.col("text")).alias("text_sha256"))
     columns = ["doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"]
     if collisions.isEmpty():
-        return prints.join(groups, "digest").select(*columns)
+        return salted_join(prints, groups, "digest", ["doc_id"], hot=hot).select(*columns)
     clear = prints.join(collisions, "digest", "left_anti").join(groups, "digest").select(*columns)
     mixed = seen.join(collisions, "digest")
     by_text = mixed.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumlens.operators.joins import hot_groups, salted_join
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import read_table
 
@@ -85,7 +86,9 @@ def propagate_labels(linked: DataFrame, quotas: list[int], work: str) -> DataFra
         tie = F.xxhash64(F.lit(turn), "hub", "shard")
         wishes = open_to.groupBy("hub").agg(F.max(F.struct("votes", tie.alias("tie"), "shard")).alias("to"))
         own = votes.join(wishes, "hub").where("shard != to.shard AND votes <= to.votes")
-        moving = placed.join(own.select("hub", "shard", F.col("to.shard").alias("to")), ["hub", "shard"])
+        # A large group has many members in one shard: they are spread over several tasks.
+        here = F.concat_ws("/", "shard", "hub").alias("here")
+        moving = salted_join(placed.select("item", "shard", here), own.select(here, F.col("to.shard").alias("to")), "here", ["item"], hot=hot_groups(votes.select(here, "votes"), "here", "votes"))
         moving = _saved(moving.select("item", "shard", "to", (F.col("shard") * shards + F.col("to")).alias("way")), f"{work}/moving-{turn}")
         wanted = [[0] * shards for _ in quotas]
         for r in moving.groupBy("shard", "to").agg(F.count(F.lit(1)).alias("n")).collect():
@@ -114,8 +117,9 @@ def assign_shards(items: DataFrame, shards: int = SHARDS) -> DataFrame:
     items = _saved(items.select("item", "hub"), f"{work}/items")
     total = items.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    hubs = items.where("hub IS NOT NULL").groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hub")
-    linked = _saved(items.join(hubs, "hub"), f"{work}/linked")
+    sizes = _saved(items.where("hub IS NOT NULL").groupBy("hub").agg(F.count(F.lit(1)).alias("n")), f"{work}/sizes")
+    linked = salted_join(items, sizes.where("n > 1").select("hub"), "hub", ["item"], hot=hot_groups(sizes, "hub", "n"))
+    linked = _saved(linked.select("item", "hub"), f"{work}/linked")
     settled = propagate_labels(linked, quotas, work)
 
     # Linked items keep their places up to the quota; everything else fills the gaps in order.
