@@ -35,13 +35,15 @@ INLINE = frozenset(
 REGIONS = frozenset("html body div section article main nav header footer aside form ul ol dl table menu dialog figure fieldset details".split())
 OUTSIDE = frozenset("nav footer aside form menu dialog".split())
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|related|recommended|share|social|tags|footer|masthead|site-header"
-    r"|comments?|comment-list|replies|disqus|search|form|pagination|pager|contentinfo|complementary)(?:$|[\s_-])",
-    re.I,
+# Parts of class names, ids and roles that tell what an element is for.
+COMMENT_WORDS = frozenset("comment comments replies disqus".split())
+OUTSIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal newsletter subscribe signup login"
+    " nav navbar navigation menu breadcrumb breadcrumbs sidebar side widget related recommended share social tags footer masthead"
+    " search form pagination pager contentinfo complementary".split()
 )
-COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|comment-list|replies|disqus)(?:$|[\s_-])", re.I)
+# Parts that say nothing of their own: "post-comments-list" is a list of comments.
+PLAIN_WORDS = frozenset("area bar block bottom box col container footer global header inner item items left links list main page panel post right row section site top wrap wrapper".split())
 
 # word count and link density of the block, of the one before and of the one after;
 # region (-1 menus, notices and the like, 0 unmarked, 1 article); 1 for article text
@@ -147,22 +149,42 @@ def block_tree() -> Tree:
     return fit_tree(table[:, :-1], table[:, -1], DEPTH)
 
 
+def _purpose(attributes: str) -> str | None:
+    """What an element's names say: ``comments``, ``outside`` (an advert, a menu and the like), ``unsure`` or nothing.
+
+    A name that also holds other words, as ``job-search`` and ``no-sidebar``
+    do, may mean anything.
+    """
+    found = set()
+    for names in NAMES.findall(attributes):
+        for name in " ".join(names).lower().split():
+            parts = set(re.split("[_-]+", name)) - {""}
+            telling = parts & (COMMENT_WORDS | OUTSIDE_WORDS)
+            if telling or name == "site-header":
+                sure = not parts - telling - PLAIN_WORDS
+                found.add("unsure" if not sure else "comments" if parts & COMMENT_WORDS else "outside")
+    return next((purpose for purpose in ("comments", "outside", "unsure") if purpose in found), None)
+
+
 def _region(tag: str, attributes: str, around: tuple[int, int]) -> tuple[int, int]:
     """Kind of region that an element opens inside one of kind ``around``, and how many regions marked by name hold it.
 
     Kinds are -2 for menus, comments and the like, where nothing is article
     text, -1 for a region only marked by its class or id, which may still hold
-    an article (``no-sidebar``), 0 for unmarked ones and 1 for articles.
+    an article, 0 for unmarked ones and 1 for articles. A part of an article
+    with an unsure name counts as unmarked, so that its words and links decide.
     """
     kind, marks = around
     if kind == -2 or tag in OUTSIDE or (tag == "header" and kind == 0):
         return -2, marks
     if "=" in attributes and tag not in ("html", "body", "main", "article"):
-        names = [" ".join(found) for found in NAMES.findall(attributes)]
-        if any(COMMENT_NAMES.search(name) for name in names):
+        purpose = _purpose(attributes)
+        if purpose == "comments":
             return -2, marks
-        if any(OUTSIDE_NAMES.search(name) for name in names):
+        if purpose == "outside":
             return -1, marks + 1
+        if purpose == "unsure":
+            return min(kind, 0), marks
     elif tag == "article" and kind != 0 and "comment" in attributes.lower():
         return -2, marks
     return (1 if tag in ("article", "main") else kind), marks
@@ -178,7 +200,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
     open_regions: list[tuple[str, tuple[int, int]]] = []
     pieces: list[str] = []
     linked: list[str] = []
-    in_link, in_head, at = False, False, 0
+    in_link, at = False, 0
 
     def close_block() -> None:
         words = html.unescape("".join(pieces)).split()
@@ -189,7 +211,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
         linked.clear()
 
     def add(text: str) -> None:
-        if text and not in_head:
+        if text:
             pieces.append(text)
             if in_link:
                 linked.append(text)
@@ -204,11 +226,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
             in_link = not closing
         elif tag == "br":
             add(" ")
-        elif tag == "head":
-            in_head = not closing
         elif tag not in INLINE:
             close_block()
-            in_head = in_head and tag != "body"
             if tag in REGIONS:
                 if not closing:
                     open_regions.append((tag, _region(tag, m[4], open_regions[-1][1] if open_regions else (0, 0))))

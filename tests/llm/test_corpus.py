@@ -131,6 +131,27 @@ def test_pages_without_an_article_keep_paragraphs_and_drop_long_asides(sizes, af
     assert page_text.main_text(page).split("\n") == ["A plain title", *paragraphs]
 
 
+@pytest.mark.parametrize("start", ["<html><head><title>No</title><meta charset=utf-8>", "<title>No</title>", "<head><script>no()</script>\n"])
+def test_pages_may_leave_out_the_end_of_their_head(start):
+    assert page_text.main_text(f"{start}<h1>Title</h1><p>{words(60)}<p>{words(40)}") == f"Title\n{words(60)}\n{words(40)}"
+    assert page_text.main_text(f"{start}<article><p>{words(6)}</article>") == words(6)
+
+
+@pytest.mark.parametrize("name", ["job-search", "note alert-free", "form_of_words"])
+def test_words_and_links_decide_about_parts_of_an_article_with_unsure_names(name):
+    def kept(part):
+        return page_text.main_text(f"<article><p>{words(70)}</p><div class='{name}'>{part}</div><p>{words(80)}</p></article>").split("\n")[1:-1]
+
+    assert kept(f"<p>{words(50)}</p>") == [words(50)]
+    assert kept(f"<p><a href=/>{words(50)}</a></p>") == []  # the same words, all of them links
+    assert kept(f"<p><a href=/>{words(2)}</a></p><p><a href=/>{words(3)}</a></p>") == []
+
+
+def test_adverts_and_comments_within_an_article_go():
+    parts = "".join(f"<div {name}><p>{words(50)}</p></div>" for name in ("class=ad", "class='promo-box'", "id=post-comments", "class='cookie-notice'", "role=navigation"))
+    assert page_text.main_text(f"<article><p>{words(70)}</p>{parts}<p>{words(8)}</p></article>") == f"{words(70)}\n{words(8)}"
+
+
 @pytest.mark.parametrize("wrapper", ["class='page no-sidebar'", "id=search-page", "class='has-banner'", "class=plain"])
 def test_an_article_in_a_wrapper_with_a_telling_name(wrapper):
     article = f"<article><h1>Title</h1><p>{words(40)}</p><div class=related><article><p>{words(9)}</p></article></div></article>"
