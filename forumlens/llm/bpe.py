@@ -18,6 +18,7 @@ missing decoder asks.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 import struct
@@ -30,6 +31,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from forumlens.sources.tables import read_table
 
@@ -46,6 +49,9 @@ def byte_symbols() -> list[str]:
 
 
 NO_MERGE = 1 << 62
+LONG_WORD = 200  # bytes from which on merges are taken from a queue
+# Below this character, all Unicode versions compose, lower-case and class letters alike.
+SETTLED = "\u0250"
 
 
 class WordEncoder:
@@ -57,7 +63,11 @@ class WordEncoder:
         end, ids = model["end_of_word_suffix"], model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.words_of = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words_of = regex.compile(pattern).findall
+        # For other characters, the tokenizers library knows the Unicode version that its ids rest on.
+        self.normalized = Tokenizer.from_str(definition).normalizer.normalize_str
+        self.split_words = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         self.tokens = [""] * (1 + max([*ids.values(), *self.special.values()]))
         for token, i in [*ids.items(), *self.special.items()]:
             self.tokens[i] = token
@@ -73,7 +83,7 @@ class WordEncoder:
             spelled = bytes(byte_of[c] for c in (token[: -len(end)] if closed else token))
             (self.closes if closed else self.starts)[spelled] = i
         self.bytes_of = {i: (t, False) for t, i in self.starts.items()} | {i: (t, True) for t, i in self.closes.items()}
-        self.longest = max(map(len, self.starts))
+        self.longest, self.longest_close = max(map(len, self.starts)), max(map(len, self.closes))
         self.joins: dict[int, int] = {}  # two adjacent ids -> rank of their merge and the id it makes
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -87,6 +97,8 @@ class WordEncoder:
         ids = [self.inner[b] for b in word]
         if closed:
             ids[-1] = self.last[word[-1]]
+        if len(ids) >= LONG_WORD:
+            return self._merge_long(ids)
         rank_of = self.joins.get
         ranks = [rank_of(left << 20 | right, NO_MERGE) for left, right in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) != NO_MERGE:
@@ -99,10 +111,30 @@ class WordEncoder:
                 ranks[i] = rank_of(ids[i] << 20 | ids[i + 1], NO_MERGE)
         return ids
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same merges for any length of word: they wait in a queue by rank, then place."""
+        rank_of, n = self.joins.get, len(ids)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        queue = [(rank, i) for i in range(n - 1) if (rank := rank_of(ids[i] << 20 | ids[i + 1])) is not None]
+        heapq.heapify(queue)
+        while queue:
+            rank, i = heapq.heappop(queue)
+            k = after[i]
+            if ids[i] < 0 or k == n or rank_of(ids[i] << 20 | ids[k]) != rank:
+                continue  # one of the two has merged since
+            ids[i], ids[k] = rank & 0xFFFFF, -1
+            after[i] = end = after[k]
+            if end < n:
+                before[end] = i
+            for left, right in ((before[i], i), (i, end)):
+                if left >= 0 and right < n and (rank := rank_of(ids[left] << 20 | ids[right])) is not None:
+                    heapq.heappush(queue, (rank, left))
+        return [i for i in ids if i >= 0]
+
     def propose(self, word: bytes) -> list[int]:
         """Greedy longest match over one word; only an entry that closes the word may take its last byte."""
         starts, found, at, stop = self.starts, [], 0, len(word)
-        while (closing := self.closes.get(word[at:])) is None:
+        while stop - at > self.longest_close or (closing := self.closes.get(word[at:])) is None:
             to = min(stop - 1, at + self.longest)
             while (token := starts.get(word[at:to])) is None:
                 to -= 1
@@ -142,8 +174,10 @@ class WordEncoder:
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def _words(self, chunk: str) -> list[str]:
-        """A chunk composed, lower-cased letter by letter (a word's last sigma is no exception) and split."""
-        return self.words_of(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
+        """A chunk composed, lower-cased letter by letter and split."""
+        if chunk.isascii() or max(chunk) < SETTLED:
+            return self.words_of(unicodedata.normalize("NFC", chunk).lower())
+        return [word for word, _ in self.split_words(self.normalized(chunk))]
 
     def _learn_chunks(self, chunks: list[str]) -> None:
         if len(self.known) > CACHED_WORDS:

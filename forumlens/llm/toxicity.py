@@ -6,7 +6,7 @@ embeddings of all n-grams are averaged and go through a linear softmax over
 two classes; embeddings and softmax are trained jointly in numpy.
 
 The driver only sees hashed bags of at most ``TRAINING_ROWS`` labelled
-documents. Every document is then scored, whole, where its data lies.
+documents, each of at most ``TRAINING_BUCKETS`` numbers. Every document is then scored, whole, where its data lies.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from forumlens.llm.shingles import mix
 from forumlens.sources.tables import read_table
 
 TRAINING_ROWS = 4000
+TRAINING_BUCKETS = 8192  # a longer bag is learnt from as a sample of so many buckets, which bounds the driver's memory
 BUCKETS = 1 << 17
 SIZES = (3, 4, 5, 6)
 DIMENSIONS = 8
@@ -60,12 +61,14 @@ def _lowered(texts: pa.Array) -> list[bytes]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each labelled text as its distinct buckets and their shares of the bag: at most ``BUCKETS`` numbers."""
+    """Each labelled text as its distinct buckets and their shares of the bag: at most ``TRAINING_BUCKETS`` of them."""
     for batch in batches:
         for i, text in enumerate(_lowered(batch.column("text"))):
             counts = sum((np.bincount(b, minlength=BUCKETS) for b in ngram_buckets(text)), np.zeros(BUCKETS, dtype=np.int64))
             used = np.flatnonzero(counts)
-            shares = (counts[used] / max(1, counts.sum())).astype(np.float32)
+            if len(used) > TRAINING_BUCKETS:  # a draw that depends on the text alone
+                used = np.sort(used[np.argsort(mix(used.astype(np.uint64) + (np.uint64(counts.sum()) << np.uint64(20))))[:TRAINING_BUCKETS]])
+            shares = (counts[used] / max(1, counts[used].sum())).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic").slice(i, 1), pa.array([used.astype(np.int32).tobytes()]), pa.array([shares.tobytes()])],
                 names=["toxic", "buckets", "shares"],

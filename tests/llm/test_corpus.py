@@ -6,6 +6,7 @@ import os
 import random
 import re
 import string
+import time
 
 import numpy as np
 import pytest
@@ -131,6 +132,23 @@ def test_pages_without_an_article_keep_paragraphs_and_drop_long_asides(sizes, af
     assert page_text.main_text(page).split("\n") == ["A plain title", *paragraphs]
 
 
+def test_every_character_has_the_ids_of_the_tokenizers_library(tokenizer):
+    encoder = bpe.encoder_of(bpe._read_definition(None))
+    characters = [chr(c) for c in range(0x32000) if not 0xD800 <= c < 0xE000]
+    texts = [f"a{c}b" for c in characters] + [f"e{c}" for c in characters[:0x3000]] + [c + "\u0301" for c in characters[:0x3000]]
+    found = encoder.encode(texts)
+    assert [t for t, ids, want in zip(texts, found, tokenizer.encode_batch(texts, add_special_tokens=False)) if ids.tolist() != want.ids] == []
+
+
+def test_very_long_words(tokenizer):
+    encoder, rng = bpe.encoder_of(bpe._read_definition(None)), random.Random(6)
+    words = ["".join(rng.choices("etaoinshr", k=300_000)), "a" * 50_000, "the" * 20_000, *("".join(rng.choices("abcé", k=n)) for n in range(190, 210))]
+    start = time.monotonic()
+    found = encoder.encode(words)
+    assert time.monotonic() - start < 60  # quadratic merging would take a quarter of an hour
+    assert all(ids.tolist() == tokenizer.encode(word, add_special_tokens=False).ids for word, ids in zip(words, found))
+
+
 @pytest.mark.parametrize("start", ["<html><head><title>No</title><meta charset=utf-8>", "<title>No</title>", "<head><script>no()</script>\n"])
 def test_pages_may_leave_out_the_end_of_their_head(start):
     assert page_text.main_text(f"{start}<h1>Title</h1><p>{words(60)}<p>{words(40)}") == f"Title\n{words(60)}\n{words(40)}"
