@@ -102,14 +102,14 @@ def _judged(line: Column) -> Column:
         unpunctuated = (n >= UNPUNCTUATED_WORDS) & ~line.rlike(PUNCTUATION)
         hinted = (n <= HINTED_WORDS) & (F.regexp_count(line, F.lit(NOTICE_HINT)) >= 2)
         notice = (n <= NOTICE_WORDS) & line.rlike(NOTICE_HINT + "|" + NOTICE) & (line.rlike(NOTICE) | hinted)
-        row = navigation & line.rlike(TABLE_ROW)
-        return F.struct(
-            line.alias("line"),
-            n.alias("n"),
-            ((n == 0) | ~(navigation | (marked & (decorated | shouted)) | unpunctuated | notice)).alias("ok"),
-            row.alias("row"),
-            (row | ((n <= SHORT_LINE) & ~navigation & ~notice)).alias("doubtful"),
-        )
+        fine = (n == 0) | ~(navigation | (marked & (decorated | shouted)) | unpunctuated | notice)
+
+        def verdict(ok: Column) -> Column:  # only failures need a second look
+            row = ~ok & line.rlike(TABLE_ROW)
+            doubtful = ~ok & (line.rlike(TABLE_ROW) | ((n <= SHORT_LINE) & ~navigation & ~notice))
+            return F.struct(line.alias("line"), n.alias("n"), ok.alias("ok"), row.alias("row"), doubtful.alias("doubtful"))
+
+        return _with(fine, verdict)
 
     return _with(F.regexp_count(line, F.lit(WORD)), judge)
 
