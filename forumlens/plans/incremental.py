@@ -92,7 +92,8 @@ def stage_votes_batch(spark: SparkSession, store: str, votes: DataFrame, batch_i
             .groupBy("bucket", "post_id")
             .agg(F.sum("upvotes").cast("long").alias("upvotes"))
         )
-    merged.select("post_id", "upvotes", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    # Each bucket is gathered first: otherwise every task would write a file for each of them.
+    merged.select("post_id", "upvotes", "bucket").hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
     _mark(spark, f"{store}/_staged", batch_id)
     return staging
 
@@ -110,6 +111,7 @@ def apply_votes_batch(
     (
         spark.read.schema(TABLE_SCHEMA)
         .parquet(staging)
+        .hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

@@ -50,15 +50,16 @@ def compact_tag_month_posts(spark: SparkSession, output: str):
     return compact(spark, output, lambda changes: latest_per_key(changes, ["tag", "year", "month"], ["n_posts"]))
 
 
-TAGS_SCHEMA = "question_id long, tag string, n long, batch_id int"
-ANSWERS_SCHEMA = "question_id long, year int, month int, n long, batch_id int"
+TAGS_SCHEMA = "question_id long, tag string, n long, batch_id int, bucket int"
+ANSWERS_SCHEMA = "question_id long, year int, month int, n long, batch_id int, bucket int"
+BUCKETS = 64  # of question ids; a batch only reads back the buckets of its own questions
 
 
 def start_tag_month_answers(posts: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep answers per (question tag, answer year, answer month) current, in any arrival order.
 
     Each batch counts its tags and its answers per question and stores both
-    counts. What it adds to the totals are its tags times all answers so far,
+    counts in buckets of question ids. What it adds to the totals are its tags times all answers so far,
     its own included, and its answers times the tags of earlier batches. A
     replayed batch replaces what it stored before and only looks at earlier ones.
     """
@@ -71,11 +72,14 @@ def start_tag_month_answers(posts: DataFrame, output: str, checkpoint: str, trig
         answers = batch.where(is_answer).select(
             F.col("parent_id").alias("question_id"), export_year("creation_date").alias("year"), export_month("creation_date").alias("month")
         )
-        stored = {}
+        stored, touched = {}, set()
         for name, rows, schema in (("_tags", tags, TAGS_SCHEMA), ("_answers", answers, ANSWERS_SCHEMA)):
             counts = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
-            batch_writer(f"{output}/{name}")(counts, batch_id)
+            counts = counts.withColumn("bucket", F.pmod(F.xxhash64("question_id"), F.lit(BUCKETS)).cast("int"))
+            counts.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{output}/{name}/batch_id={batch_id}")
             stored[name] = spark.read.schema(schema).parquet(f"{output}/{name}")
+            touched |= {r["bucket"] for r in stored[name].where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()}
+        stored = {name: counts.where(F.col("bucket").isin(*touched)).drop("bucket") for name, counts in stored.items()}
         new, upto, before = F.col("batch_id") == batch_id, F.col("batch_id") <= batch_id, F.col("batch_id") < batch_id
         pairs = [(stored["_tags"].where(new), stored["_answers"].where(upto)), (stored["_tags"].where(before), stored["_answers"].where(new))]
         added = [

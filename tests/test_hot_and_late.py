@@ -1,5 +1,6 @@
 """Late rows, hot keys, empty tables and odd tags. All rows are invented for the tests."""
 
+import glob
 import random
 
 import pytest
@@ -91,6 +92,17 @@ def test_a_batch_without_upvotes_is_recorded_and_changes_nothing(spark):
     assert rows(incremental.read_counts(spark, store)) == [(5, 1)]
 
 
+def test_each_bucket_of_stored_counts_has_few_files(spark):
+    store = scratch_dir()
+    votes = spark.range(20_000).select("id", (F.col("id") % 5000).alias("post_id"), F.lit(2).alias("vote_type_id"), F.current_timestamp().alias("creation_date"))
+    votes = votes.withColumnRenamed("id", "vote_id").repartition(40)
+    for batch in ("one", "two"):
+        assert incremental.apply_votes_batch(spark, store, votes, batch)
+    assert rows(incremental.read_counts(spark, store).select(F.count("post_id"), F.min("upvotes"), F.max("upvotes"))) == [(5000, 8, 8)]
+    files = glob.glob(f"{store}/counts/bucket=*/*.parquet")
+    assert len({f.rsplit("/", 2)[1] for f in files}) == 64 and len(files) <= 128
+
+
 def test_stored_tables_of_empty_input_are_empty(spark):
     folder = _tables(spark)
     for job in (layouts.posts_enriched_job, dump_jobs.run_entity_tables, SD.stream_dump_ingest_job, dump_jobs.run_thank_you_comments):
