@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.operators.posts import ANSWER
-from forumlens.operators.votes import UPVOTE
-
-ACCEPTED = 1
-DOWNVOTE = 3
+from forumlens.operators.votes import ACCEPTED, DOWNVOTE, UPVOTE
 
 
 def post_scorecard(posts: DataFrame, votes: DataFrame, comments: DataFrame) -> DataFrame:

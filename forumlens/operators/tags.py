@@ -266,3 +266,32 @@ SELECT tag, CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS mon
        CASE WHEN previous_12 > 0 THEN last_12 / previous_12 - 1 END AS growth
 FROM s WHERE last_12 > 0 OR previous_12 > 0
 """
+
+
+def tag_spellings(posts: DataFrame) -> DataFrame:
+    """``tag, canonical_tag, n_posts, n_posts_merged``: tags that differ only in case, white space, ``-`` or ``_``.
+
+    The spelling on most posts is the one to keep, ties going to the first in
+    code point order. Posts count once, whatever their copies or repeated tags.
+    A tag without letters or signs besides those is a group of its own kind.
+    """
+    base = F.regexp_replace(F.lower("tag"), r"[\s\p{Z}_-]+", "")
+    used = posts.where("post_id IS NOT NULL").select("post_id", F.explode(tag_array("tags")).alias("tag")).distinct().withColumn("base", base)
+    merged = used.groupBy("base").agg(F.countDistinct("post_id").alias("n_posts_merged"))
+    spellings = used.groupBy("base", "tag").agg(F.count(F.lit(1)).alias("n_posts"))
+    most_used = Window.partitionBy("base").orderBy(F.col("n_posts").desc(), "tag")
+    return (
+        spellings.withColumn("canonical_tag", F.first("tag").over(most_used))
+        .join(merged, "base")
+        .select("tag", "canonical_tag", "n_posts", "n_posts_merged")
+    )
+
+
+TAG_SPELLINGS_SQL = f"""
+WITH u AS (SELECT DISTINCT post_id, tag, regexp_replace(lower(tag), '[\\s_-]+', '', 'g') AS base
+           FROM (SELECT post_id, unnest({TAG_LIST}) AS tag FROM posts WHERE tags IS NOT NULL)),
+m AS (SELECT base, count(DISTINCT post_id) AS n_posts_merged FROM u GROUP BY 1),
+s AS (SELECT base, tag, count(*) AS n_posts FROM u GROUP BY ALL)
+SELECT tag, first_value(tag) OVER (PARTITION BY base ORDER BY n_posts DESC, tag) AS canonical_tag, n_posts, n_posts_merged
+FROM s JOIN m USING (base)
+"""

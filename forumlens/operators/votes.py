@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from forumlens.functions import utc_date, utc_day_start
 from forumlens.operators.ranking import top_k_with_ties
 
+ACCEPTED = 1
 UPVOTE = 2
+DOWNVOTE = 3
 
 
 def upvote_votes(votes: DataFrame) -> DataFrame:

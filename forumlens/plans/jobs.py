@@ -16,6 +16,7 @@ from forumlens.operators import posts as P
 from forumlens.operators import tags as T
 from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
+from forumlens.operators.answers import answer_score_at_acceptance
 from forumlens.operators.graph import tag_clusters
 from forumlens.operators.related import related_questions
 from forumlens.operators.suggest import tag_suggestion, tag_suggestion_accuracy
@@ -208,6 +209,14 @@ def tag_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.tag_trends(read_posts(spark, tables_dir))
 
 
+def tag_spellings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.tag_spellings(read_posts(spark, tables_dir))
+
+
+def answer_score_at_acceptance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_score_at_acceptance(read_posts(spark, tables_dir), read_votes(spark, tables_dir))
+
+
 def upvote_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.upvote_peaks(read_votes(spark, tables_dir))
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions import require_year
+from forumlens.operators.answers import best_answers
+from forumlens.operators.formulas import formula_index
 from forumlens.operators.posts import enriched_columns
 from forumlens.operators.scorecard import post_scorecard
 from forumlens.operators.tags import tag_month_posts
@@ -80,6 +82,34 @@ def post_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def write_best_answers(posts: DataFrame, votes: DataFrame, path: str) -> None:
+    """Write every answered question with its best answer as Parquet; a rerun replaces the table."""
+    best_answers(posts, votes).write.mode("overwrite").parquet(path)
+
+
+def best_answers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "best-answers")
+    write_best_answers(read_posts(spark, tables_dir), read_votes(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
+def write_formula_index(posts: DataFrame, path: str) -> None:
+    """Write the formula index in the order of formulas; a rerun replaces the table.
+
+    Each file holds a range of formulas, so a search for one skips all files
+    and row groups whose range lies elsewhere. A very common formula spans
+    several files, by post.
+    """
+    order = ("formula", "post_id")
+    formula_index(posts).repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
+def formula_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "formula-index")
+    write_formula_index(read_posts(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
 def tag_series_layout_job(spark: SparkSession, tables_dir: str, year=2014, num_files: int = 4) -> DataFrame:
     year = require_year(year)
     out = fresh_dir(spark, "tag-series")
