@@ -1,4 +1,4 @@
-"""Connected components with DataFrames, and tag clusters built on them.
+"""Connected components and communities with DataFrames, and groups of tags built on them.
 
 The alternating large-star / small-star algorithm (Kiveris, Lattanzi,
 Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.operators.posts import question_tag_sets
-from forumlens.plans.storage import cut_lineage
+from forumlens.operators.tags import tag_pairs
+from forumlens.plans.storage import cut_lineage, stored
 
 # A safety stop far above the O(log^2 n) rounds the algorithm needs.
 MAX_ROUNDS = 200
@@ -102,3 +103,87 @@ WITH RECURSIVE s AS (
 )
 SELECT tag, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM c
 """
+
+
+# Rounds without a better division that end a level of the community search.
+IDLE_ROUNDS = 3
+
+
+def _settle(links: DataFrame, total: float) -> DataFrame:
+    """Move vertices to the community they gain most from, until no round helps: ``a, community``.
+
+    ``links`` has ``a, b, weight`` in both directions, and ``total`` is the sum
+    of all weights. Half of the vertices, drawn anew each round, may move at
+    once, so that neighbours don't swap places for ever.
+    """
+    state = links.groupBy("a").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("a"))
+    state, best, best_quality, idle, turn = stored(state), None, float("-inf"), 0, 0
+    loops = links.where("a = b").agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0]
+    links = links.where("a != b")
+    while idle < IDLE_ROUNDS:
+        turn += 1
+        sizes = state.groupBy("community").agg(F.sum("strength").alias("size"))
+        toward = links.join(state.select(F.col("a").alias("b"), "community"), "b").select("a", "community", "weight")
+        toward = toward.unionByName(state.select("a", "community", F.lit(0.0).alias("weight")))
+        at_home = F.col("community") == F.col("home")
+        others = F.col("size") - F.when(at_home, F.col("strength")).otherwise(0)
+        options = (
+            toward.groupBy("a", "community")
+            .agg(F.sum("weight").alias("weight"))
+            .join(state.withColumnRenamed("community", "home"), "a")
+            .join(sizes, "community")
+            .withColumn("gain", F.round(F.col("weight") - F.col("strength") * others / total, 9))
+        )
+        judged = options.groupBy("a", "home", "strength").agg(
+            F.max(F.struct("gain", "community")).alias("to"),
+            F.max(F.when(at_home, F.col("gain"))).alias("stay"),
+            F.max(F.when(at_home, F.col("weight") / total - F.col("strength") * F.col("size") / total**2)).alias("quality"),
+        )
+        moves = (F.col("to.gain") > F.col("stay")) & (F.pmod(F.xxhash64("a", F.lit(turn)), F.lit(2)) == 0)
+        judged = stored(judged.select("a", "home", "strength", "quality", F.when(moves, F.col("to.community")).otherwise(F.col("home")).alias("community")))
+        quality = judged.agg(F.sum("quality")).first()[0] + loops / total  # of the division before these moves
+        if quality > best_quality + 1e-6:
+            best, best_quality, idle = judged.select("a", F.col("home").alias("community")), quality, 0
+        else:
+            idle += 1
+        state = judged.select("a", "strength", "community")
+    return best
+
+
+def communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, community``: a division of weighted links with high modularity.
+
+    ``nodes`` has one column ``node``, ``links`` has ``u, v, weight``, each pair
+    once. Modularity compares the weight inside communities with what chance
+    would put there, so a few stray links don't merge two groups. As in the
+    Louvain method (Blondel et al., 2008), vertices first settle on their own;
+    then each community becomes one vertex and the search starts again, until
+    nothing merges. A node without links stays alone.
+    """
+    graph = links.select(F.col("u").alias("a"), F.col("v").alias("b"), F.col("weight").cast("double").alias("weight")).where("a != b")
+    graph = stored(graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")))
+    total = graph.agg(F.sum("weight")).first()[0]
+    placed = nodes.select("node", F.col("node").alias("community"))
+    while total:
+        settled = _settle(graph, total)
+        placed = placed.join(settled.select(F.col("a").alias("community"), F.col("community").alias("wider")), "community", "left")
+        placed = stored(placed.select("node", F.coalesce("wider", "community").alias("community")))
+        vertices, groups = settled.agg(F.count(F.lit(1)), F.countDistinct("community")).first()
+        if groups == vertices:
+            break
+        ends = [settled.select(F.col("a").alias(end), F.col("community").alias(f"of_{end}")) for end in ("a", "b")]
+        joined = graph.join(ends[0], "a").join(ends[1], "b").groupBy(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+        graph = stored(joined.agg(F.sum("weight").alias("weight")))
+    return placed
+
+
+def tag_communities(posts: DataFrame) -> DataFrame:
+    """``tag, community, community_size``: tags divided into topics by how many questions they share.
+
+    Every tag of a question is in one community, named by its smallest tag.
+    """
+    tags = question_tag_sets(posts).select(F.col("tag").alias("node")).distinct()
+    pairs = tag_pairs(posts).select(F.col("tag_a").alias("u"), F.col("tag_b").alias("v"), F.col("n_questions").alias("weight"))
+    placed = communities(tags, pairs)
+    names = placed.groupBy("community").agg(F.min("node").alias("name"), F.count(F.lit(1)).alias("community_size"))
+    return placed.join(names, "community").select(F.col("node").alias("tag"), F.col("name").alias("community"), "community_size")

@@ -17,7 +17,7 @@ from forumlens.operators import tags as T
 from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
 from forumlens.operators.answers import answer_score_at_acceptance
-from forumlens.operators.graph import tag_clusters
+from forumlens.operators.graph import tag_clusters, tag_communities
 from forumlens.operators.related import related_questions
 from forumlens.operators.suggest import tag_suggestion, tag_suggestion_accuracy
 from forumlens.operators.words import tag_words
@@ -189,6 +189,10 @@ def tag_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_clusters(read_posts(spark, tables_dir))
 
 
+def tag_communities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tag_communities(read_posts(spark, tables_dir))
+
+
 def tag_suggestion_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     return tag_suggestion(read_posts(spark, tables_dir), k)
 

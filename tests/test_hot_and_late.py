@@ -69,6 +69,17 @@ def test_clusters_of_random_graphs(spark, seed):
     assert sorted(_clusters(spark, edges)) == sorted((t, c, sizes.count(c)) for t, c in top.items())
 
 
+def test_a_few_stray_links_do_not_merge_communities(spark):
+    groups = [[f"{g}{i}" for i in range(5)] for g in "abc"]
+    links = [(u, v, 10) for group in groups for i, u in enumerate(group) for v in group[:i]] + [("a0", "b0", 2), ("b1", "c1", 3)]
+    nodes = spark.createDataFrame([(n,) for group in groups for n in group] + [("z",)], "node string")
+    found = {}
+    for node, community in rows(G.communities(nodes, spark.createDataFrame(links, "u string, v string, weight long"))):
+        found.setdefault(community, set()).add(node)
+    assert sorted(map(sorted, found.values())) == [*groups, ["z"]]
+    assert rows(G.communities(nodes.where("node = 'z'"), spark.createDataFrame([], "u string, v string, weight long"))) == [("z", "z")]
+
+
 def test_upvote_ranking_is_in_order_over_several_files(spark):
     votes = [(str(p), i) for p in range(40) for i in range(p % 9 + 1)]
     lines = [("f", n, f'{{"type":"votes","Id":"{n}","VoteTypeId":"2","PostId":"{p}","CreationDate":"2014-01-01T00:00:00.000"}}') for n, (p, _) in enumerate(votes, 1)]
