@@ -1,123 +1,76 @@
-"""Stored upvote counts per post, updated in place batch by batch, each batch applied once.
-
-The counts table is partitioned into ``buckets`` by a hash of ``post_id``.
-Applying a batch of votes:
-
-1. if the batch's commit marker exists, do nothing;
-2. unless its staging is complete, merge the stored rows of the buckets the
-   batch touches with the batch's counts (one aggregation per post) and write
-   them to ``_staging/batch=<id>``, then mark the staging complete;
-3. replace exactly those buckets of the table from the staging folder
-   (dynamic partition overwrite);
-4. write the commit marker.
-
-A failure before step 2 completes leaves the table untouched, so the merge
-is recomputed; a failure in step 3 is repaired by redoing it from the same
-staging rows, which is idempotent. Batches must be applied one at a time.
-Work per batch is proportional to the buckets it touches, not to the table.
+"""Stored upvote counts per post, kept current batch by batch, each batch applied once.
+
+Counts lie in ``buckets`` by a hash of ``post_id``. Applying a batch of votes:
+
+1. if the batch is committed already, do nothing;
+2. merge the stored rows of the buckets the batch touches with the batch's
+   counts, and write them to a new folder;
+3. commit: one small file says that these buckets are now found there.
+
+A failure before step 3 leaves the stored counts as they were, and the batch
+is simply applied again. Nothing is overwritten. Batches must be applied one
+at a time. Work per batch is proportional to the buckets it touches, not to the table.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.operators.votes import upvotes_per_post
-from forumlens.plans.storage import fresh_dir
+from forumlens.plans.storage import fresh_dir, stored
+from forumlens.plans.versions import add_markers, read_markers, write_aside
 from forumlens.sources.tables import read_votes
 
 COUNTS_SCHEMA = "post_id long, upvotes long"
-TABLE_SCHEMA = f"{COUNTS_SCHEMA}, bucket int"
+COMMIT_SCHEMA = "batch string, number long, bucket int, folder string"  # a batch without votes has one row without a bucket
 DEFAULT_BUCKETS = 64
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
-
-
-def _is_marked(spark: SparkSession, folder: str, batch_id: str) -> bool:
-    """Whether ``batch_id`` is recorded under ``folder``; only its own marker is looked up."""
-    try:
-        return not spark.read.schema("batch string").json(f"{folder}/batch={batch_id}").isEmpty()
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return False
-        raise
-
-
-def _mark(spark: SparkSession, folder: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch string").coalesce(1).write.mode("overwrite").json(
-        f"{folder}/batch={batch_id}"
-    )
+def _commits(spark: SparkSession, store: str) -> DataFrame:
+    return read_markers(spark, f"{store}/_committed", COMMIT_SCHEMA)
 
 
 def is_applied(spark: SparkSession, store: str, batch_id: str) -> bool:
-    return _is_marked(spark, f"{store}/_committed", batch_id)
+    return not _commits(spark, store).where(F.col("batch") == batch_id).isEmpty()
 
 
-def _table(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(TABLE_SCHEMA).parquet(f"{store}/counts")
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return None
-        raise
+def _buckets_in(rows: DataFrame) -> list[int]:
+    return [r.bucket for r in rows.select("bucket").distinct().collect()]
 
 
-def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The stored ``post_id, upvotes`` (empty before the first batch)."""
-    table = _table(spark, store)
-    if table is None:
+def read_counts(spark: SparkSession, store: str, buckets: list[int] | None = None) -> DataFrame:
+    """The stored ``post_id, upvotes`` (empty before the first batch), of all buckets or only those named."""
+    placed = _commits(spark, store).where("bucket IS NOT NULL")
+    if buckets is not None:
+        placed = placed.where(F.col("bucket").isin(buckets))
+    latest = placed.groupBy("bucket").agg(F.max_by("folder", "number").alias("folder")).collect()
+    if not latest:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return table.select("post_id", "upvotes")
-
-
-def stage_votes_batch(spark: SparkSession, store: str, votes: DataFrame, batch_id: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Steps 1-2: write the merged rows of the touched buckets; returns the staging folder."""
-    staging = f"{store}/_staging/batch={batch_id}"
-    if _is_marked(spark, f"{store}/_staged", batch_id):
-        return staging
-    delta = upvotes_per_post(votes).withColumn("bucket", _bucket(buckets))
-    table = _table(spark, store)
-    if table is None:
-        merged = delta
-    else:
-        touched = delta.select("bucket").distinct()
-        stored = table.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = (
-            stored.unionByName(delta)
-            .groupBy("bucket", "post_id")
-            .agg(F.sum("upvotes").cast("long").alias("upvotes"))
-        )
+    return spark.read.schema(COUNTS_SCHEMA).parquet(*[f"{store}/counts/{r.folder}/bucket={r.bucket}" for r in latest])
+
+
+def stage_votes_batch(spark: SparkSession, store: str, votes: DataFrame, buckets: int = DEFAULT_BUCKETS) -> tuple[str, list[int]]:
+    """Step 2: write the merged rows of the touched buckets; returns the new folder's name and those buckets."""
+    bucket = F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
+    delta = stored(upvotes_per_post(votes))
+    touched = _buckets_in(delta.select(bucket.alias("bucket")))
+    merged = read_counts(spark, store, touched).unionByName(delta).groupBy("post_id").agg(F.sum("upvotes").cast("long").alias("upvotes"))
     # Each bucket is gathered first: otherwise every task would write a file for each of them.
-    merged.select("post_id", "upvotes", "bucket").hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    _mark(spark, f"{store}/_staged", batch_id)
-    return staging
+    return write_aside(merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), f"{store}/counts", "bucket"), touched
 
 
 def apply_votes_batch(
     spark: SparkSession, store: str, votes: DataFrame, batch_id: str, buckets: int = DEFAULT_BUCKETS
 ) -> bool:
-    """Merge one batch of votes into the store; returns False when it was already applied.
-
-    The broadcast list of touched buckets has at most ``buckets`` rows.
-    """
+    """Merge one batch of votes into the store; returns False when it was already applied."""
     if is_applied(spark, store, batch_id):
         return False
-    staging = stage_votes_batch(spark, store, votes, batch_id, buckets)
-    (
-        spark.read.schema(TABLE_SCHEMA)
-        .parquet(staging)
-        .hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(f"{store}/counts")
-    )
-    _mark(spark, f"{store}/_committed", batch_id)
+    folder, touched = stage_votes_batch(spark, store, votes, buckets)
+    number = _commits(spark, store).agg(F.coalesce(F.max("number") + 1, F.lit(0))).first()[0]
+    add_markers(spark, f"{store}/_committed", [(batch_id, number, b, folder) for b in touched or [None]], COMMIT_SCHEMA)
     return True
 
 

@@ -1,4 +1,7 @@
-"""Jobs that store a result for reuse and read it back: enriched posts, tag series, threads."""
+"""Jobs that store a result for reuse and read it back: enriched posts, tag series, threads.
+
+Tables that a rerun replaces are read with ``forumlens.plans.versions.read_replaced``.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +16,7 @@ from forumlens.operators.scorecard import post_scorecard
 from forumlens.operators.tags import tag_month_posts
 from forumlens.operators.threads import flatten_threads, question_thread_chunks
 from forumlens.plans.storage import fresh_dir
+from forumlens.plans.versions import read_replaced, replace_table
 from forumlens.sources.tables import read_comments, read_posts, read_votes
 from forumlens.sources.text_results import read_results, write_results
 
@@ -32,19 +36,12 @@ def write_posts_enriched(posts: DataFrame, path: str) -> None:
     of files, and of tasks that write them, follows each month's size. A rerun
     replaces the whole table, not only the partitions it touches.
     """
-    (
-        enriched_columns(posts)
-        .dropDuplicates(["post_id"])
-        .hint("rebalance", "year", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("year", "month")
-        .parquet(path)
-    )
+    rows = enriched_columns(posts).dropDuplicates(["post_id"]).hint("rebalance", "year", "month")
+    replace_table(rows, path, "year", "month")
 
 
 def read_posts_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_COLUMNS)
+    return read_replaced(spark, path, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
 def tag_series(counts: DataFrame, partitions: int) -> DataFrame:
@@ -73,24 +70,24 @@ def posts_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_post_scorecard(posts: DataFrame, votes: DataFrame, comments: DataFrame, path: str) -> None:
     """Write the scorecard of every post as Parquet; a rerun replaces the table."""
-    post_scorecard(posts, votes, comments).write.mode("overwrite").parquet(path)
+    replace_table(post_scorecard(posts, votes, comments), path)
 
 
 def post_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "post-scorecard")
     write_post_scorecard(read_posts(spark, tables_dir), read_votes(spark, tables_dir), read_comments(spark, tables_dir), out)
-    return spark.read.parquet(out)
+    return read_replaced(spark, out)
 
 
 def write_best_answers(posts: DataFrame, votes: DataFrame, path: str) -> None:
     """Write every answered question with its best answer as Parquet; a rerun replaces the table."""
-    best_answers(posts, votes).write.mode("overwrite").parquet(path)
+    replace_table(best_answers(posts, votes), path)
 
 
 def best_answers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "best-answers")
     write_best_answers(read_posts(spark, tables_dir), read_votes(spark, tables_dir), out)
-    return spark.read.parquet(out)
+    return read_replaced(spark, out)
 
 
 def write_formula_index(posts: DataFrame, path: str) -> None:
@@ -101,13 +98,13 @@ def write_formula_index(posts: DataFrame, path: str) -> None:
     several files, by post.
     """
     order = ("formula", "post_id")
-    formula_index(posts).repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    replace_table(formula_index(posts).repartitionByRange(*order).sortWithinPartitions(*order), path)
 
 
 def formula_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "formula-index")
     write_formula_index(read_posts(spark, tables_dir), out)
-    return spark.read.parquet(out)
+    return read_replaced(spark, out)
 
 
 def tag_series_layout_job(spark: SparkSession, tables_dir: str, year=2014, num_files: int = 4) -> DataFrame:

@@ -1,46 +1,39 @@
 """A stored table that follows complete deliveries, with a report of what each one changed.
 
-Every delivery that changes something becomes a new version, written whole;
-its marker comes last, so readers stay on the version before until then, and a
+Every delivery that changes something becomes a new version of the table,
+written whole; readers stay on the version before until it is complete, and a
 run cut short is simply repeated. The same delivery again changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlens.operators.snapshots import snapshot_changes
+from forumlens.plans import versions
 
 REPORT = "change string, changed_columns array<string>"
 
 
 def create_store(store: str, rows: DataFrame, key: str = "post_id") -> None:
     """Start a store with its first delivery."""
-    _write_version(store, 0, rows, key)
+    versions.replace_table(rows.dropDuplicates([key]), f"{store}/rows")
 
 
-def _write_version(store: str, version: int, rows: DataFrame, key: str) -> None:
-    rows.dropDuplicates([key]).write.mode("overwrite").parquet(f"{store}/rows/version={version}")
-    rows.sparkSession.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").json(f"{store}/versions/of={version}")
-
-
-def current_version(spark: SparkSession, store: str) -> int:
-    return spark.read.schema("version int").json(f"{store}/versions").agg(F.max("version")).first()[0]
+def current_version(spark: SparkSession, store: str) -> int | None:
+    return versions.current_version(spark, f"{store}/rows")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The rows of the last complete delivery, one per key."""
-    return spark.read.parquet(f"{store}/rows/version={current_version(spark, store)}")
+    return versions.read_replaced(spark, f"{store}/rows")
 
 
 def apply_delivery(store: str, newer: DataFrame, key: str = "post_id") -> DataFrame:
     """Bring the store up to date with a complete delivery; returns what changed."""
     spark = newer.sparkSession
-    version = current_version(spark, store) + 1
-    report = f"{store}/changes/version={version}"
-    snapshot_changes(read_store(spark, store), newer, key).write.mode("overwrite").parquet(report)
-    changes = spark.read.schema(f"{key} {dict(newer.dtypes)[key]}, {REPORT}").parquet(report)
+    report = versions.write_aside(snapshot_changes(read_store(spark, store), newer, key), f"{store}/changes")
+    changes = spark.read.schema(f"{key} {dict(newer.dtypes)[key]}, {REPORT}").parquet(f"{store}/changes/{report}")
     if not changes.isEmpty():
-        _write_version(store, version, newer, key)
+        versions.replace_table(newer.dropDuplicates([key]), f"{store}/rows")
     return changes

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources import dump as D
 from forumlens.sources.tables import table_path
-from forumlens.streaming.runner import finish, read_table_stream, start
+from forumlens.streaming.runner import finish, latest_attempts, read_table_stream, start, write_batch
 
 
 def start_entity_ingest(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -41,8 +41,8 @@ def start_raw_export_ingest(
 
     Each micro-batch holds whole files; its lines are numbered within their
     files, split into entity and quarantine rows by one parse, and written to
-    ``output/batch_id=<id>`` partitioned by kind, so a replayed batch
-    replaces its own output.
+    a folder of ``output/batch_id=<id>`` partitioned by kind; readers only see
+    a replayed batch's latest attempt.
     """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
@@ -54,19 +54,23 @@ def start_raw_export_ingest(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = D.split_dump(D.number_lines(batch))
-        rows.write.mode("overwrite").partitionBy("kind").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        write_batch(D.split_dump(D.number_lines(batch)), output, batch_id, "kind")
 
     return start(raw.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def _read_split(spark: SparkSession, output: str) -> DataFrame:
+    written = spark.read.schema(D.SPLIT_SCHEMA).parquet(output)
+    return latest_attempts(written) if "attempt" in written.columns else written
+
+
 def read_entities(spark: SparkSession, output: str) -> DataFrame:
-    written = spark.read.schema(D.SPLIT_SCHEMA).parquet(output).where(F.col("kind").isin(*D.ENTITY_KINDS))
+    written = _read_split(spark, output).where(F.col("kind").isin(*D.ENTITY_KINDS))
     return written.select(*[dst for dst, _ in D.ENTITY_COLUMNS], "src_file", "line_no")
 
 
 def read_ingest_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    written = spark.read.schema(D.SPLIT_SCHEMA).parquet(output).where(F.col("kind") == D.QUARANTINE)
+    written = _read_split(spark, output).where(F.col("kind") == D.QUARANTINE)
     return written.select("src_file", "line_no", "line", "reason")
 
 

@@ -13,11 +13,13 @@ from forumlens.streaming.runner import (
     batch_writer,
     compact,
     finish,
+    latest_attempts,
     latest_per_key,
     read_changes,
     read_table_stream,
     start,
     summed_per_key,
+    write_batch,
 )
 
 
@@ -50,8 +52,8 @@ def compact_tag_month_posts(spark: SparkSession, output: str):
     return compact(spark, output, lambda changes: latest_per_key(changes, ["tag", "year", "month"], ["n_posts"]))
 
 
-TAGS_SCHEMA = "question_id long, tag string, n long, batch_id int, bucket int"
-ANSWERS_SCHEMA = "question_id long, year int, month int, n long, batch_id int, bucket int"
+TAGS_SCHEMA = "question_id long, tag string, n long, batch_id int, attempt long, bucket int"
+ANSWERS_SCHEMA = "question_id long, year int, month int, n long, batch_id int, attempt long, bucket int"
 BUCKETS = 64  # of question ids; a batch only reads back the buckets of its own questions
 
 
@@ -76,10 +78,10 @@ def start_tag_month_answers(posts: DataFrame, output: str, checkpoint: str, trig
         for name, rows, schema in (("_tags", tags, TAGS_SCHEMA), ("_answers", answers, ANSWERS_SCHEMA)):
             counts = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
             counts = counts.withColumn("bucket", F.pmod(F.xxhash64("question_id"), F.lit(BUCKETS)).cast("int"))
-            counts.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{output}/{name}/batch_id={batch_id}")
+            write_batch(counts.hint("rebalance", "bucket"), f"{output}/{name}", batch_id, "bucket")
             stored[name] = spark.read.schema(schema).parquet(f"{output}/{name}")
             touched |= {r["bucket"] for r in stored[name].where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()}
-        stored = {name: counts.where(F.col("bucket").isin(*touched)).drop("bucket") for name, counts in stored.items()}
+        stored = {name: latest_attempts(counts.where(F.col("bucket").isin(*touched))).drop("bucket") for name, counts in stored.items()}
         new, upto, before = F.col("batch_id") == batch_id, F.col("batch_id") <= batch_id, F.col("batch_id") < batch_id
         pairs = [(stored["_tags"].where(new), stored["_answers"].where(upto)), (stored["_tags"].where(before), stored["_answers"].where(new))]
         added = [

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forumlens.plans.versions import add_markers, read_markers, write_aside
+
 # Process what is available now, in as many micro-batches as the source limits allow, then stop.
 CATCH_UP = {"availableNow": True}
 
@@ -58,28 +60,33 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Write a micro-batch's rows to a new folder below ``path/batch_id=<id>``.
+
+    A batch replayed after a failure adds a later attempt; ``latest_attempts``
+    picks it out, so nothing has to be deleted.
+    """
+    rows.write.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={time.time_ns()}")
+
+
+def latest_attempts(rows: DataFrame) -> DataFrame:
+    """Rows read from batch folders, without those of attempts that a replay replaced."""
+    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def batch_writer(path: str):
-    """foreachBatch callback: write each micro-batch to ``path/batch_id=<id>``, replacing a replay."""
+    """foreachBatch callback: write each micro-batch below ``path/batch_id=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        write_batch(batch, path, batch_id)
 
     return write
 
 
 _SNAPSHOTS = "_snapshots"
 _MARKERS = "_snapshot_markers"
-
-
-def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
-    """The last batch folded into a snapshot, or None when the output has none."""
-    try:
-        markers = spark.read.schema("upto long").json(f"{output.rstrip('/')}/{_MARKERS}")
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return None
-        raise
-    return markers.agg(F.max("upto")).first()[0]
+_MARKER = "upto long, folder string"
 
 
 def read_changes(spark: SparkSession, output: str) -> DataFrame:
@@ -90,12 +97,12 @@ def read_changes(spark: SparkSession, output: str) -> DataFrame:
     filter prunes the folders a snapshot already covers.
     """
     base = output.rstrip("/")
-    upto = _latest_snapshot(spark, base)
+    last = read_markers(spark, f"{base}/{_MARKERS}", _MARKER).agg(F.max(F.struct("upto", "folder")).alias("m")).first().m
     changes = spark.read.parquet(base)
-    if upto is None:
-        return changes
-    snapshot = spark.read.parquet(f"{base}/{_SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
-    return snapshot.unionByName(changes.where(F.col("batch_id") > upto))
+    if last is None:
+        return latest_attempts(changes)
+    snapshot = spark.read.parquet(f"{base}/{_SNAPSHOTS}/{last.folder}").withColumn("batch_id", F.lit(last.upto))
+    return snapshot.unionByName(latest_attempts(changes.where(F.col("batch_id") > last.upto)))
 
 
 def compact(spark: SparkSession, output: str, reduce) -> int | None:
@@ -111,10 +118,8 @@ def compact(spark: SparkSession, output: str, reduce) -> int | None:
     upto = changes.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    reduce(changes).write.mode("overwrite").parquet(f"{base}/{_SNAPSHOTS}/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("overwrite").json(
-        f"{base}/{_MARKERS}/upto={upto}"
-    )
+    folder = write_aside(reduce(changes), f"{base}/{_SNAPSHOTS}")
+    add_markers(spark, f"{base}/{_MARKERS}", [(upto, folder)], _MARKER)
     return upto
 
 

@@ -146,7 +146,7 @@ def test_incremental_recovers_after_staging(spark, votes, scratch):
     store = f"{scratch}/store"
     early, late = votes.where("vote_id % 3 <> 0"), votes.where("vote_id % 3 = 0")
     I.apply_votes_batch(spark, store, early, "b1", buckets=8)
-    I.stage_votes_batch(spark, store, late, "b2", buckets=8)
+    I.stage_votes_batch(spark, store, late, buckets=8)
     assert bag(I.read_counts(spark, store)) == bag(V.upvotes_per_post(early))
     assert I.apply_votes_batch(spark, store, late, "b2", buckets=8)
     assert bag(I.read_counts(spark, store)) == bag(V.upvotes_per_post(votes))

@@ -6,6 +6,7 @@ import random
 from forumlens.operators.formulas import formula_index
 from forumlens.operators.snapshots import snapshot_changes
 from forumlens.plans import layouts, snapshots
+from forumlens.plans.versions import read_replaced
 from tests.conftest import POSTS_SCHEMA, bag, rows
 
 
@@ -30,7 +31,7 @@ def test_formulas_equal_a_plain_scan(spark, scratch):
     assert sorted(rows(formula_index(df))) == want
     for _ in range(2):
         layouts.write_formula_index(df, f"{scratch}/index")
-    assert sorted(rows(spark.read.parquet(f"{scratch}/index"))) == want
+    assert sorted(rows(read_replaced(spark, f"{scratch}/index"))) == want
 
 
 def test_changes_name_their_columns_and_a_swap_only_swaps_sides(spark):

@@ -12,6 +12,7 @@ from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
 from forumlens.operators.joins import hot_groups, salted_join
 from forumlens.plans import dump_jobs, incremental, layouts
+from forumlens.plans.versions import read_replaced
 from forumlens.streaming import dump as SD
 from forumlens.streaming import votes as SV
 from forumlens.streaming.runner import finish, read_table_stream
@@ -188,5 +189,5 @@ def test_a_scorecard_rerun_replaces_the_table(spark, scratch):
     frames = [spark.createDataFrame(d, s) for d, s in ((posts, POSTS_SCHEMA), (votes, VOTES_SCHEMA), ([], COMMENTS_SCHEMA))]
     for _ in range(2):
         layouts.write_post_scorecard(*frames, f"{scratch}/scorecard")
-    got = bag(spark.read.parquet(f"{scratch}/scorecard").drop("last_activity"))
+    got = bag(read_replaced(spark, f"{scratch}/scorecard").drop("last_activity"))
     assert got == [(1, 1, 0, 0, 0, False, 0, 1), (2, 2, 2, 1, 1, True, 0, 0)]
