@@ -206,15 +206,17 @@ def question_thread_chunks(posts: DataFrame, max_answers: int = 10_000) -> DataF
     )
     chunked = salted_join(answers, sizes, "question_id", ["answer_id"]).select(
         "question_id",
+        "n_chunks",
         F.pmod(F.xxhash64("answer_id", "creation_date"), F.col("n_chunks")).cast("int").alias("chunk"),
         F.struct("answer_id", "creation_date").alias("answer"),
     )
-    per_chunk = chunked.groupBy("question_id", "chunk").agg(F.sort_array(F.collect_list("answer")).alias("answers"))
+    per_chunk = chunked.groupBy("question_id", "chunk").agg(
+        F.max("n_chunks").alias("n_chunks"), F.sort_array(F.collect_list("answer")).alias("answers")
+    )
     tags = tagged_questions(posts).groupBy("question_id").agg(F.sort_array(F.collect_list("tags")).alias("question_tags"))
     empty_answers = F.array().cast(f"array<{ANSWER_STRUCT}>")
     return (
-        per_chunk.join(sizes, "question_id")
-        .join(tags, "question_id", "full_outer")
+        per_chunk.join(tags, "question_id", "full_outer")
         .select(
             "question_id",
             F.coalesce(F.col("chunk"), F.lit(0)).alias("chunk"),
