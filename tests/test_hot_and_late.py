@@ -111,8 +111,11 @@ def test_each_bucket_of_stored_counts_has_few_files(spark):
     for batch in ("one", "two"):
         assert incremental.apply_votes_batch(spark, store, votes, batch)
     assert rows(incremental.read_counts(spark, store).select(F.count("post_id"), F.min("upvotes"), F.max("upvotes"))) == [(5000, 8, 8)]
-    files = glob.glob(f"{store}/counts/bucket=*/*.parquet")
-    assert len({f.rsplit("/", 2)[1] for f in files}) == 64 and len(files) <= 128
+    folders = glob.glob(f"{store}/counts/*")
+    assert len(folders) == 2  # one for each batch
+    for folder in folders:
+        files = glob.glob(f"{folder}/bucket=*/*.parquet")
+        assert len({f.rsplit("/", 2)[1] for f in files}) == 64 and len(files) <= 128
 
 
 def test_stored_tables_of_empty_input_are_empty(spark):
