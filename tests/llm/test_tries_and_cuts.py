@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from forumlens.llm import fill_in_middle as M
 from forumlens.llm import prefix_trie as P
@@ -153,6 +154,31 @@ def test_pair_loss_is_at_its_minimum():
     assert all(loss(model.weights + 0.05 * rng.normal(size=len(model.weights))) > best for _ in range(30))
 
 
+def test_ranking_learns_from_every_labelled_row(spark):
+    rng = np.random.default_rng(3)
+    features = rng.normal(size=(9000, len(Q.FEATURES)))
+    good = features[:, 1] + rng.normal(size=9000) > -1
+    table = pa.table({"doc_id": np.arange(9000), "quality": good.astype("int32"), "features": pa.array(list(features), pa.list_(pa.float64()))})
+    model, whole = Q.learn_ranking_from(spark.createDataFrame(table).repartition(5)), Q.learn_ranking(features, good)
+    assert np.allclose(model.middle, features.mean(axis=0), atol=1e-8) and np.allclose(model.scale, features.std(axis=0), atol=1e-8)
+    assert np.allclose(model.weights, whole.weights, atol=1e-6) and abs(model.threshold - whole.threshold) < 1e-6
+    # The slope of the loss over all pairs, each compared by itself, is flat.
+    scaled, raw = model.scaled(features), model.raw(features)
+    wrong = 1 / (1 + np.exp(raw[good][:, None] - raw[~good][None, :]))
+    slope = (wrong.sum(axis=1) @ scaled[good] - wrong.sum(axis=0) @ scaled[~good]) / wrong.size
+    assert np.allclose(slope, Q.RIDGE * model.weights, atol=1e-5)
+
+
+def test_ranking_uses_labels_beyond_the_first_thousands(spark):
+    # Texts and labels made up for the test: only the labels of the rows below tell which of two kinds is poor.
+    docs = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'plain words here.', 'BUY | NOW | !!!') AS text").localCheckpoint()
+    usable = docs.where(~Q.held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"))
+    first = {r.doc_id for r in usable.limit(4000).collect()}
+    labels = spark.createDataFrame([(i, int(i in first or i % 2 == 0)) for i in range(6000)], "doc_id long, quality int")
+    scores = {r.doc_id % 2: r.score for r in Q.rank_quality(docs, labels).collect()}
+    assert scores[0] > scores[1]
+
+
 def test_features_of_long_and_empty_texts(monkeypatch):
     text = "Some Words, some words! | # 12\n" * 50
     whole = Q.text_features(pa.array([text, None, "", " "]))
