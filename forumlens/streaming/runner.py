@@ -72,7 +72,8 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -
 def latest_attempts(rows: DataFrame) -> DataFrame:
     """Rows read from batch folders, without those of attempts that a replay replaced."""
     latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    # One row per batch. A shuffle would bring all rows of a batch into one task.
+    return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def batch_writer(path: str):

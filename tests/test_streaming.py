@@ -17,7 +17,7 @@ from forumlens.streaming import comments as SC
 from forumlens.streaming import dump as SD
 from forumlens.streaming import posts as SP
 from forumlens.streaming import votes as SV
-from forumlens.streaming.runner import finish, read_table_stream
+from forumlens.streaming.runner import finish, latest_attempts, read_table_stream
 from tests.conftest import bag, scratch_dir
 
 
@@ -76,6 +76,21 @@ def test_daily_upvotes_accept_late_rows(spark, sf001, votes):
     assert bag(SV.read_daily_upvotes(spark, out)) == bag(V.daily_upvotes(votes))
 
 
+def test_rows_of_a_batch_are_never_gathered_in_one_task(spark, scratch):
+    for attempt, ids in enumerate([range(5), range(100)]):
+        rows = spark.createDataFrame([(i,) for i in ids], "id long")
+        rows.write.parquet(f"{scratch}/out/batch_id=0/attempt={attempt}")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a batch of many rows
+    try:
+        latest = latest_attempts(spark.read.parquet(f"{scratch}/out"))
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.id for r in latest.collect()) == list(range(100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_tag_month_posts_stream(spark, sf001, posts):
     out = _run_in_two_sessions(spark, f"{sf001}/posts.parquet", SP.start_tag_month_posts, compact=SP.compact_tag_month_posts)
     assert bag(SP.read_tag_month_posts(spark, out)) == bag(T.tag_year_month_posts(posts))
