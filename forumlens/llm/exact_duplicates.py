Compare only texts that have copies in exact deduplication

Symptom: op8_exact_duplicates shuffled 1.35 times its input, mostly texts that occur only once.
Evidence: Over 0.51 GB of documents, one stage wrote 579 of the 688 MB shuffled: it sent every text to a join that kept only those whose digest had come more than once.
Fix: A bitmap of those digests, 8 MB at any data size, drops the other texts in the scan; the rest are compared by a distinct count per digest, which combines copies before the shuffle. The bitmap filter was part of near-duplicate detection and now serves both.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 476 -> 391 s, shuffle 0.92 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.84 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 969 -> 879 s, shuffle 8.64 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 19.23 -> 18.39 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 135 -> 110 MB; with hot keys, at 0.6 GB of input CPU 383 -> 433 s, shuffle 0.32 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.55 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.operators.joins import hot_groups, salted_join
+from forumlens.operators.joins import hot_groups, possible_matches, salted_join
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import table_path
 from forumlens.streaming.runner import batch_writer, finish, read_table_stream, start
@@ -63,6 +63,18 @@ def digest_state(spark: SparkSession, path: str, digest: Callable[[Column], Colu
     return changes.groupBy("digest").agg(last).select("digest", "last.*")
 
 
+def mixed_digests(seen: DataFrame, groups: DataFrame) -> DataFrame:
+    """The digests in ``seen(digest, text)`` that stand for different texts, by the full bytes of all hits.
+
+    Few texts that came only once pass the filter and are shuffled; their
+    digests have one text each. Copies combine before the shuffle, so a very
+    common text costs one row per task.
+    """
+    hits = possible_matches(seen.select("digest", "text"), groups.where("group_size > 1"), "digest")
+    texts = hits.groupBy("digest").agg(F.count_distinct("text").alias("n"))
+    return texts.where("n > 1").select("digest")
+
+
 def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column], Column] = sha256_hex) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of the documents at ``path``.
 
@@ -77,14 +89,11 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     digest_state(spark, path, digest).write.parquet(f"{work}/groups")
     groups = spark.read.parquet(f"{work}/groups")
 
-    # Full bytes of all hits: the copies of a digest are equal when its smallest text is its largest.
-    # The most common texts are hot keys, which the state has counted already.
-    hot = hot_groups(groups, "digest", "group_size")
-    hits = salted_join(seen, groups.where("group_size > 1").select("digest"), "digest", ["doc_id"], "left_semi", hot=hot)
-    texts = hits.groupBy("digest").agg(F.min("text").alias("first"), F.max("text").alias("last"))
-    texts.where("first != last").select("digest").write.parquet(f"{work}/collisions")
+    mixed_digests(seen, groups).write.parquet(f"{work}/collisions")
     collisions = spark.read.schema("digest string").parquet(f"{work}/collisions")
 
+    # The most common texts are hot keys, which the state has counted already.
+    hot = hot_groups(groups, "digest", "group_size")
     prints = seen.select("doc_id", "digest", sha256_hex(F.col("text")).alias("text_sha256"))
     columns = ["doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"]
     if collisions.isEmpty():

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.shingles import mix, shingle_set, word_hashes
 from forumlens.operators.graph import connected_components
+from forumlens.operators.joins import possible_matches
 from forumlens.plans.storage import fresh_dir
 from forumlens.sources.tables import read_table
 
@@ -43,7 +44,6 @@ BASE, RATE, LEVELS = 1.001, 20.0, 2**16 - 2
 BLOCK = 1 << 19  # shingles to a block of members, each member counting ROW more: 2,048 members at most, give or take
 ROW = 256
 COLUMNS = 4096  # shingles to a matrix product
-FILTER_BITS = 1 << 26  # size of the broadcast bitmap of candidate ids: 8 MB, however many there are
 ESTIMATE_SLACK = 0.19  # five standard deviations of the estimate at the limit
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -122,21 +122,6 @@ def _saved(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _possible(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``doc_id`` is not in ``ids``, dropped before any shuffle.
-
-    A bitmap of hashed ids of fixed size is broadcast. Some other rows pass it,
-    so an exact join must follow.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    hashed = ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-    bitmap = hashed.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    bit = F.bitmap_bit_position(place).cast("int")
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "part")
-    return found.where(F.getbit(byte, bit.bitwiseAND(7)) == 1).select(*rows.columns)
-
-
 def _links(pairs: DataFrame, candidates: DataFrame, work: str) -> DataFrame:
     """The pairs ``a, b`` that are linked, out of candidate pairs."""
     side = {
@@ -288,8 +273,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # What the comparisons need of every document that shares a bucket.
     wanted = members.select("doc_id").distinct()
-    sketched = _possible(classes.select("doc_id", "n_shingles", "registers"), wanted)
-    candidates = _possible(docs, wanted).join(sketched, "doc_id").join(wanted, "doc_id", "left_semi")
+    sketched = possible_matches(classes.select("doc_id", "n_shingles", "registers"), wanted, "doc_id")
+    candidates = possible_matches(docs, wanted, "doc_id").join(sketched, "doc_id").join(wanted, "doc_id", "left_semi")
     candidates = _saved(candidates, f"{work}/candidates")
 
     found = wanted.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))

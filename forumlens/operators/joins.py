@@ -1,7 +1,7 @@
-"""A join that spreads hot keys over many tasks.
+"""A join that spreads hot keys over many tasks, and a filter that drops rows without a match early.
 
 A single question can hold a large share of all answers. Joining answers to
-questions on that id would send all of its answers to one task. This join
+questions on that id would send all of its answers to one task. ``salted_join``
 calls a key hot when it has more rows than an average shuffle partition, and
 spreads its rows over as many salt values as it would fill partitions; only
 the small side's rows of those keys are copied, once per salt value. There are
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _SPLITS = "_splits"
+FILTER_BITS = 1 << 26  # size of the broadcast bitmap of keys: 8 MB, however many there are
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_task: int | None = None) -> DataFrame:
@@ -67,3 +68,18 @@ def salted_join(
     copies = F.explode(F.sequence(F.lit(0), splits - 1))
     small_salted = small.join(hot, key, "left").withColumn(_SALT, copies).drop(_SPLITS)
     return large_salted.join(small_salted, [key, _SALT], how).drop(_SALT)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``, dropped before any shuffle.
+
+    A bitmap of hashed keys of fixed size is broadcast. Some other rows pass it,
+    so what follows must be right for them too, as an exact join is.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    hashed = keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    bitmap = hashed.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "part")
+    return found.where(F.getbit(byte, bit.bitwiseAND(7)) == 1).select(*rows.columns)

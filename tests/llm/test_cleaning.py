@@ -88,6 +88,15 @@ def test_exact_duplicates_even_when_digests_collide(documents, scratch, digest):
     assert sorted(rows(docs)) == sorted(want)
 
 
+def test_only_texts_with_copies_are_shuffled_to_be_compared(spark, documents):
+    seen = documents(["a1", "b1", "b1", "c1", "c2", "d1"]).select(F.substring("text", 1, 1).alias("digest"), "text")
+    groups = spark.createDataFrame([("a", 1), ("b", 2), ("c", 2), ("d", 1)], "digest string, group_size long")
+    mixed = X.mixed_digests(seen, groups)
+    compared, scanned = mixed._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin", 1)
+    assert "Exchange hashpartitioning(digest" in compared and "Exchange hashpartitioning(digest" not in scanned
+    assert rows(mixed) == [("c",)]
+
+
 def test_without_exact_duplicates(documents):
     df = documents(["a", "b", "a", None, ""])
     left = X.without_exact_duplicates(df)

@@ -10,7 +10,7 @@ from forumlens.operators import comments as C
 from forumlens.operators import graph as G
 from forumlens.operators import threads as TH
 from forumlens.operators import votes as V
-from forumlens.operators.joins import hot_groups, salted_join
+from forumlens.operators.joins import hot_groups, possible_matches, salted_join
 from forumlens.plans import dump_jobs, incremental, layouts
 from forumlens.plans.versions import read_replaced
 from forumlens.streaming import dump as SD
@@ -49,6 +49,13 @@ def test_many_tied_hot_keys_join_like_a_plain_join(spark):
         assert bag(salted_join(large, small, "k", ["v"], how, hot=counted)) == bag(large.join(small, "k", how))
 
 
+def test_possible_matches_keep_every_match_and_drop_nearly_all_others(spark):
+    table = spark.range(20000).select(F.concat(F.lit("key "), "id").alias("k"), "id")
+    table = table.union(spark.createDataFrame([(None, -1), ("key 0", -2)], "k string, id long"))
+    left = {r.id for r in possible_matches(table, table.where("id % 100 = 0").select("k"), "k").collect()}
+    assert {-2, *range(0, 20000, 100)} <= left and len(left) < 220
+
+
 def _clusters(spark, questions):
     posts = [(i, 1, None, None, None, "".join(f"<{t}>" for t in tags), None) for i, tags in enumerate(questions)]
     return rows(G.tag_clusters(spark.createDataFrame(posts, POSTS_SCHEMA)))
