Store and join only groups of copies in exact deduplication

Symptom: op8_exact_duplicates stored one group for every distinct text and shuffled all of them to look up which copy stays.
Evidence: Over 0.51 GB of documents, 1.95 million rows were read for 256,410 documents; most groups hold one document, which is its own answer.
Fix: Only groups of two or more are stored and joined; a document without a group keeps its own id and a group size of 1.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 476 -> 391 s, shuffle 0.92 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.84 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 969 -> 879 s, shuffle 8.64 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 19.23 -> 18.39 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 135 -> 110 MB; with hot keys, at 0.6 GB of input CPU 383 -> 433 s, shuffle 0.32 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.55 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -63,14 +63,15 @@ def digest_state(spark: SparkSession, path: str, digest: Callable[[Column], Colu
     return changes.groupBy("digest").agg(last).select("digest", "last.*")
 
 
-def mixed_digests(seen: DataFrame, groups: DataFrame) -> DataFrame:
+def mixed_digests(seen: DataFrame, repeated: DataFrame) -> DataFrame:
     """The digests in ``seen(digest, text)`` that stand for different texts, by the full bytes of all hits.
 
+    ``repeated`` holds every ``digest`` that came more than once.
     Few texts that came only once pass the filter and are shuffled; their
     digests have one text each. Copies combine before the shuffle, so a very
     common text costs one row per task.
     """
-    hits = possible_matches(seen.select("digest", "text"), groups.where("group_size > 1"), "digest")
+    hits = possible_matches(seen.select("digest", "text"), repeated, "digest")
     texts = hits.groupBy("digest").agg(F.count_distinct("text").alias("n"))
     return texts.where("n > 1").select("digest")
 
@@ -86,19 +87,21 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     docs = spark.read.parquet(path).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     seen = docs.withColumn("digest", digest(F.col("text")))
     work = fresh_dir(spark, "exact-duplicates-groups")
-    digest_state(spark, path, digest).write.parquet(f"{work}/groups")
-    groups = spark.read.parquet(f"{work}/groups")
+    digest_state(spark, path, digest).where("group_size > 1").write.parquet(f"{work}/repeated")
+    repeated = spark.read.parquet(f"{work}/repeated")
 
-    mixed_digests(seen, groups).write.parquet(f"{work}/collisions")
+    mixed_digests(seen, repeated).write.parquet(f"{work}/collisions")
     collisions = spark.read.schema("digest string").parquet(f"{work}/collisions")
 
     # The most common texts are hot keys, which the state has counted already.
-    hot = hot_groups(groups, "digest", "group_size")
+    hot = hot_groups(repeated, "digest", "group_size")
     prints = seen.select("doc_id", "digest", sha256_hex(F.col("text")).alias("text_sha256"))
-    columns = ["doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"]
+    # A row without a group is the only one with its text.
+    keep_id, group_size = F.coalesce("keep_id", "doc_id"), F.coalesce("group_size", F.lit(1))
+    columns = ["doc_id", keep_id.alias("keep_id"), group_size.alias("group_size"), (F.col("doc_id") == keep_id).alias("kept"), "text_sha256"]
     if collisions.isEmpty():
-        return salted_join(prints, groups, "digest", ["doc_id"], hot=hot).select(*columns)
-    clear = prints.join(collisions, "digest", "left_anti").join(groups, "digest").select(*columns)
+        return salted_join(prints, repeated, "digest", ["doc_id"], "left", hot=hot).select(*columns)
+    clear = prints.join(collisions, "digest", "left_anti").join(repeated, "digest", "left").select(*columns)
     mixed = seen.join(collisions, "digest")
     by_text = mixed.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return clear.unionByName(mixed.join(by_text, "text").withColumn("text_sha256", sha256_hex(F.col("text"))).select(*columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forumlens.llm import exact_duplicates as X
 from forumlens.llm import line_rules as L
 from forumlens.llm import near_duplicates as N
-from tests.conftest import rows
+from tests.conftest import bag, rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t ", "one", "a b c a b c a b c", "x\x0by\x0cz\r\nx y z x y z", "é\u00a0è ça\u2003va", "a\n\na\n \na", "##|| <a> $5"]
@@ -90,13 +90,22 @@ def test_exact_duplicates_even_when_digests_collide(documents, scratch, digest):
 
 def test_only_texts_with_copies_are_shuffled_to_be_compared(spark, documents):
     seen = documents(["a1", "b1", "b1", "c1", "c2", "d1"]).select(F.substring("text", 1, 1).alias("digest"), "text")
-    groups = spark.createDataFrame([("a", 1), ("b", 2), ("c", 2), ("d", 1)], "digest string, group_size long")
-    mixed = X.mixed_digests(seen, groups)
+    mixed = X.mixed_digests(seen, spark.createDataFrame([("b",), ("c",)], "digest string"))
     compared, scanned = mixed._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin", 1)
     assert "Exchange hashpartitioning(digest" in compared and "Exchange hashpartitioning(digest" not in scanned
     assert rows(mixed) == [("c",)]
 
 
+@pytest.mark.parametrize("digest", [X.sha256_hex, lambda c: F.substring(c, 1, 1)])
+def test_exact_duplicates_of_rows_without_or_with_repeated_ids(spark, scratch, digest):
+    data = [(None, "alone"), (None, "twice"), (3, "twice"), (4, "same row"), (4, "same row"), (4, "some text"), (5, None)]
+    spark.createDataFrame(data, "doc_id long, text string").repartition(2).write.parquet(f"{scratch}/docs")
+    got = X.exact_duplicates(spark, f"{scratch}/docs", digest)
+    assert bag(got.drop("text_sha256")) == [
+        (3, 3, 2, True), (4, 4, 1, True), (4, 4, 2, True), (4, 4, 2, True), (5, 5, 1, True), (None, 3, 2, None), (None, None, 1, None)
+    ]
+
+
 def test_without_exact_duplicates(documents):
     df = documents(["a", "b", "a", None, ""])
     left = X.without_exact_duplicates(df)
